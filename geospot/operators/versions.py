@@ -8,8 +8,14 @@ ever held together in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LOG_SCHEMA = T.StructType(
+    [T.StructField("delivery", T.StringType()), T.StructField("snapshot", T.LongType())]
+)
 
 
 def latest_by_key(df: DataFrame, key: str, version: str) -> DataFrame:
@@ -20,3 +26,57 @@ def latest_by_key(df: DataFrame, key: str, version: str) -> DataFrame:
         F.max_by(F.struct(*others), F.col(version)).alias("_row")
     )
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+
+def upsert_deliveries(
+    spark: SparkSession,
+    source: DataFrame,
+    target_dir: str,
+    key: str,
+    version: str,
+    delivery_col: str,
+    deliveries: list[str] | None = None,
+) -> DataFrame:
+    """Merge ``source`` into a keyed target one delivery at a time, restartably.
+
+    Deliveries (values of ``delivery_col``) are applied in name order.  Applying one
+    writes a new snapshot ``<target_dir>/snapshots/v=<n>``: for every key, the row
+    with the greatest ``version`` among the previous snapshot and the delivery.  Only
+    after that snapshot is complete is ``(delivery, n)`` appended to the applied log
+    ``<target_dir>/applied``.  A restart reads the log, skips applied deliveries and
+    rebuilds an unlogged snapshot from its predecessor, so nothing is lost or applied
+    twice; applying a delivery twice would change nothing anyway, because keeping
+    the latest version is idempotent.  Each snapshot is read back from storage
+    before the next merge, so lineage never grows with the number of deliveries.
+
+    Returns the latest snapshot.
+    """
+    log_dir = f"{target_dir}/applied"
+    try:
+        # One row per applied delivery: a short list, read to the driver.
+        applied = {r["delivery"]: r["snapshot"]
+                   for r in spark.read.schema(_LOG_SCHEMA).parquet(log_dir).collect()}
+    except AnalysisException:  # no log yet: nothing applied
+        applied = {}
+    if deliveries is None:
+        deliveries = [r[0] for r in source.select(delivery_col).distinct()
+                      .orderBy(delivery_col).collect()]
+    current = max(applied.values(), default=0)
+    for name in sorted(deliveries):
+        if name in applied:
+            continue
+        batch = source.where(F.col(delivery_col) == F.lit(name))
+        if current:
+            previous = spark.read.parquet(f"{target_dir}/snapshots/v={current}")
+            merged = latest_by_key(previous.unionByName(batch), key, version)
+        else:
+            merged = latest_by_key(batch, key, version)
+        nxt = current + 1
+        merged.write.mode("overwrite").parquet(f"{target_dir}/snapshots/v={nxt}")
+        spark.createDataFrame([(name, nxt)], _LOG_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(log_dir)
+        applied[name] = nxt
+        current = nxt
+    if not current:
+        return source.limit(0)
+    return spark.read.parquet(f"{target_dir}/snapshots/v={current}")

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geospot.grid import DAY_OF_YEAR_GRID, DEFAULT_GRID, FINE_GRID, Grid
+from geospot.operators import approx, clusters, demand
 from geospot.operators import hotcells as hc
 from geospot.operators.versions import latest_by_key
 from geospot.plans.oracle_sql import TRIPS_PARSED, project_scores_sql, trip_cube_sql
-from geospot.plans.trips import valid_pickups
+from geospot.plans.trips import parsed_trips, valid_pickups
 from geospot.sources import loaders
 from geospot.sources.csv_io import write_rows
 from geospot.sources.tables import read_table
@@ -300,3 +301,54 @@ SELECT x, y, CAST(pickup_ts AS DATE) AS pickup_date, count(*) AS n
 FROM cells WHERE x BETWEEN -7450 AND -7370 AND y BETWEEN 4050 AND 4090
 GROUP BY ALL
 """
+
+
+def hot_cell_clusters(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:
+    """The ``k`` best-ranked cells grouped into clusters of touching cells.
+
+    ``cluster`` is the smallest rank in the cell's cluster and ``cluster_size`` the
+    number of selected cells in it.
+    """
+    scored = hc.score_cells(trip_cube(spark, data_dir))
+    top = hc.rank_cells(hc.top_cells(scored, k)).select("x", "y", "z", "rank")
+    return clusters.touching_clusters(top, "rank")
+
+
+HOT_CELL_CLUSTERS_SQL = f"""
+WITH RECURSIVE {TRIPS_PARSED.strip()}, {trip_cube_sql().strip()}, {project_scores_sql(N_DEFAULT).strip()},
+top AS (SELECT x, y, z, row_number() OVER (ORDER BY g_score DESC NULLS LAST, x, y, z) AS rank
+        FROM scored QUALIFY rank <= 500),
+edges AS (SELECT a.rank AS src, b.rank AS dst FROM top a JOIN top b
+          ON abs(a.x - b.x) <= 1 AND abs(a.y - b.y) <= 1 AND abs(a.z - b.z) <= 1),
+reach(src, dst) AS (SELECT src, dst FROM edges
+                    UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+comp AS (SELECT src AS rank, min(dst) AS cluster FROM reach GROUP BY src)
+SELECT t.x, t.y, t.z, t.rank, c.cluster, count(*) OVER (PARTITION BY c.cluster) AS cluster_size
+FROM top t JOIN comp c USING (rank)
+"""
+
+
+def approx_distinct_cells_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct 0.01-degree pickup cells per calendar date (no clipping)."""
+    cells = trip_cells(spark, data_dir).withColumn("pickup_date", F.to_date("pickup_ts"))
+    est = approx.distinct_per_group(cells, ["pickup_date"], F.struct("x", "y"), rsd)
+    return est.select("pickup_date", F.col("estimate").alias("est_cells"))
+
+
+def approx_cell_count_quantiles(spark: SparkSession, data_dir: str,
+                                levels: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Approximate quantiles of pickup counts over occupied cells: ``q, n_q``."""
+    q = approx.quantiles(trip_cube(spark, data_dir), "n", levels)
+    return q.select("q", F.col("value").cast("bigint").alias("n_q"))
+
+
+def pickup_kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """``k`` centres summarising where valid pickups concentrate, with their sizes."""
+    points = parsed_trips(spark, data_dir).where(F.col("point_ok"))
+    return demand.kmeans_centres(points, k)
+
+
+def cell_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted pickups per 0.01-degree cell for the day after the last pickup date."""
+    series = trip_cell_daily_series(spark, data_dir).withColumnRenamed("pickup_date", "day")
+    return demand.forecast_next_day(series, ["x", "y"])

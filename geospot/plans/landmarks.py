@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geospot.operators import filters, spatial_joins, zones
+from geospot.operators import approx, filters, spatial_joins, zones
 from geospot.plans.oracle_sql import LANDMARKS_VALID, REQUESTS_VALID, rectangles_valid
 from geospot.session import job_dir
 from geospot.sources import loaders
@@ -283,3 +283,14 @@ FROM ids a JOIN requests_valid r
   ON sqrt((a.lon - r.lon) * (a.lon - r.lon) + (a.lat - r.lat) * (a.lat - r.lat)) <= 0.01
 GROUP BY a.point_id
 """
+
+
+def approx_distance_join_count(spark: SparkSession, data_dir: str, distance: float = 0.1,
+                               fraction: float = 1.0) -> DataFrame:
+    """Number of ordered landmark pairs within planar ``distance``, without the pairs.
+
+    Repeated locations are weighted instead of compared; ``fraction`` < 1 samples the
+    left side and scales up (the default counts every distinct location).
+    """
+    est = approx.distance_pair_count(valid_landmarks(spark, data_dir), distance, fraction)
+    return est.select(F.col("estimate").alias("est_pairs"))

@@ -91,6 +91,18 @@ def trip_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.latest_by_key(trips, "trip_id", "loaded_at").select(*TRIP_COLUMNS_KEPT)
 
 
+def incremental_trip_upsert(spark: SparkSession, data_dir: str,
+                            target_dir: str | None = None) -> DataFrame:
+    """Merge trip deliveries file by file into a table keyed by trip_id (latest load
+    wins), restartably; returns the final table.  See ``versions.upsert_deliveries``."""
+    target_dir = target_dir or job_dir(spark, "incremental_trip_upsert",
+                                       table_path(data_dir, "taxi_trips"))
+    trips = read_table(spark, data_dir, "taxi_trips")
+    final = versions.upsert_deliveries(spark, trips, target_dir, "trip_id", "loaded_at",
+                                       "source_file")
+    return final.select(*TRIP_COLUMNS_KEPT)
+
+
 TRIP_LATEST_VERSIONS_SQL = """
 SELECT trip_id, pickup_time, pickup_point, fare_amount, total_amount, source_file, loaded_at
 FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at DESC) AS rn FROM taxi_trips)
