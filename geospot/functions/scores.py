@@ -14,7 +14,8 @@ grid cell (empty ones included) and N the number of cells.
 * ``standard_g_score``: the published Gi* statistic (Ord and Getis, 1995), where W
   counts the block cells that lie inside the grid and q uses real division.
 
-A zero standard deviation gives a null score instead of an error.
+A zero standard deviation (or a one-cell grid) gives a null score instead of an
+error.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def project_g_score(
     # Integer division of non-negative integers below 2**53: floor of the double
     # quotient is exact because a non-integral quotient is at least 1/(N-1) away
     # from the next integer.
-    q = F.floor((n * w - w * w) / (n - 1)).cast("bigint")
+    q = F.floor(F.try_divide(n * w - w * w, n - 1)).cast("bigint")
     return F.try_divide(
         neighbor_sum.cast("double") - mean * w, stddev * F.sqrt(q.cast("double"))
     )
@@ -58,5 +59,5 @@ def standard_g_score(
     mean, stddev, n_cells = _as_col(mean), _as_col(stddev), _as_col(n_cells)
     w = n_block_cells.cast("bigint")
     n = n_cells.cast("bigint")
-    q = (n * w - w * w) / (n - 1)
+    q = F.try_divide(n * w - w * w, n - 1)
     return F.try_divide(block_sum.cast("double") - mean * w, stddev * F.sqrt(q))
