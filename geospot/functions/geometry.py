@@ -30,7 +30,8 @@ def is_finite(value: Column) -> Column:
     )
 
 
-def _number_fields(text: Column, count: int, strip_parens: bool) -> list[Column]:
+def number_fields(text: Column, count: int, strip_parens: bool) -> list[Column]:
+    """The first ``count`` comma fields of ``text``, trimmed and cast to double (or null)."""
     cleaned = F.translate(text, "()", "") if strip_parens else text
     parts = F.split(cleaned, ",")
     return [F.trim(F.get(parts, i)).try_cast("double") for i in range(count)]
@@ -39,7 +40,7 @@ def _number_fields(text: Column, count: int, strip_parens: bool) -> list[Column]
 def parse_point(text: Column | str) -> Column:
     """Struct ``(lon, lat, ok)`` parsed from point text; lon and lat are null unless ok."""
     text = F.col(text) if isinstance(text, str) else text
-    lon, lat = _number_fields(text, 2, strip_parens=True)
+    lon, lat = number_fields(text, 2, strip_parens=True)
     ok = is_finite(lon) & is_finite(lat)
     return F.struct(
         F.when(ok, lon).alias("lon"),
@@ -51,7 +52,7 @@ def parse_point(text: Column | str) -> Column:
 def point_reason(text: Column | str) -> Column:
     """Why a point text is invalid, or null when it is valid."""
     text = F.col(text) if isinstance(text, str) else text
-    lon, lat = _number_fields(text, 2, strip_parens=True)
+    lon, lat = number_fields(text, 2, strip_parens=True)
     n_fields = F.size(F.split(F.translate(text, "()", ""), ","))
     return (
         F.when(text.isNull(), F.lit("null point"))
@@ -65,7 +66,7 @@ def point_reason(text: Column | str) -> Column:
 def parse_rectangle(text: Column | str) -> Column:
     """Struct ``(xmin, ymin, xmax, ymax, ok)`` from rectangle text with any corner order."""
     text = F.col(text) if isinstance(text, str) else text
-    x1, y1, x2, y2 = _number_fields(text, 4, strip_parens=False)
+    x1, y1, x2, y2 = number_fields(text, 4, strip_parens=False)
     ok = is_finite(x1) & is_finite(y1) & is_finite(x2) & is_finite(y2)
     return F.struct(
         F.when(ok, F.least(x1, x2)).alias("xmin"),
@@ -79,7 +80,7 @@ def parse_rectangle(text: Column | str) -> Column:
 def rectangle_reason(text: Column | str) -> Column:
     """Why a rectangle text is invalid, or null when it is valid."""
     text = F.col(text) if isinstance(text, str) else text
-    values = _number_fields(text, 4, strip_parens=False)
+    values = number_fields(text, 4, strip_parens=False)
     n_fields = F.size(F.split(text, ","))
     any_null = values[0].isNull()
     all_finite = is_finite(values[0])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geospot.functions.geometry import parse_point, parse_rectangle, point_reason, rectangle_reason
+from geospot.functions.geometry import is_finite, number_fields, point_reason, rectangle_reason
 from geospot.functions.timeparse import parse_pickup_time, time_reason
 
 LANDMARK_COLUMNS = ["point_id", "name", "category", "point", "lon", "lat"]
@@ -24,26 +24,50 @@ TRIP_COLUMNS = [
 AREA_COLUMNS = ["area_id", "area_code", "rectangle", "xmin", "ymin", "xmax", "ymax"]
 
 
+def parse_once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Add ``fields`` computed exactly once per row.
+
+    Parsing text is the costly part of every job.  Catalyst pushes filters below
+    projections by substituting the projected expressions, and filters get no
+    common-subexpression elimination, so a predicate on a parsed column would parse
+    the text again for every reference.  Producing the parsed values from a
+    one-element ``inline`` generator stops that: predicates stay above it and read
+    the values as plain columns.  The generator runs in generated code.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in fields.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def with_point(df: DataFrame, text_col: str, prefix: str = "") -> DataFrame:
     """Add ``lon``, ``lat`` and ``point_ok`` parsed from ``text_col``."""
-    p = parse_point(F.col(text_col))
-    return df.withColumns(
-        {f"{prefix}lon": p["lon"], f"{prefix}lat": p["lat"], f"{prefix}point_ok": p["ok"]}
-    )
+    raw_lon, raw_lat = f"_{prefix}{text_col}_lon", f"_{prefix}{text_col}_lat"
+    lon, lat = number_fields(F.col(text_col), 2, strip_parens=True)
+    parsed = parse_once(df, {raw_lon: lon, raw_lat: lat})
+    ok = is_finite(F.col(raw_lon)) & is_finite(F.col(raw_lat))
+    return parsed.withColumns(
+        {
+            f"{prefix}lon": F.when(ok, F.col(raw_lon)),
+            f"{prefix}lat": F.when(ok, F.col(raw_lat)),
+            f"{prefix}point_ok": ok,
+        }
+    ).drop(raw_lon, raw_lat)
 
 
 def with_rectangle(df: DataFrame, text_col: str = "rectangle") -> DataFrame:
     """Add ordered bounds ``xmin, ymin, xmax, ymax`` and ``rect_ok`` parsed from text."""
-    r = parse_rectangle(F.col(text_col))
-    return df.withColumns(
+    names = [f"_{text_col}_{c}" for c in ("x1", "y1", "x2", "y2")]
+    parsed = parse_once(df, dict(zip(names, number_fields(F.col(text_col), 4, False))))
+    x1, y1, x2, y2 = (F.col(n) for n in names)
+    ok = is_finite(x1) & is_finite(y1) & is_finite(x2) & is_finite(y2)
+    return parsed.withColumns(
         {
-            "xmin": r["xmin"],
-            "ymin": r["ymin"],
-            "xmax": r["xmax"],
-            "ymax": r["ymax"],
-            "rect_ok": r["ok"],
+            "xmin": F.when(ok, F.least(x1, x2)),
+            "ymin": F.when(ok, F.least(y1, y2)),
+            "xmax": F.when(ok, F.greatest(x1, x2)),
+            "ymax": F.when(ok, F.greatest(y1, y2)),
+            "rect_ok": ok,
         }
-    )
+    ).drop(*names)
 
 
 def parse_landmarks(raw: DataFrame) -> DataFrame:
@@ -68,10 +92,9 @@ def parse_taxi_trips(raw: DataFrame) -> DataFrame:
     A bad time never voids the point and a bad point never voids the time: hot-zone
     jobs read only the point, hot-cell jobs need both.
     """
-    ts = parse_pickup_time(F.col("pickup_time"))
-    df = with_point(raw, "pickup_point").withColumns(
-        {"pickup_ts": ts, "time_ok": ts.isNotNull()}
-    )
+    df = parse_once(with_point(raw, "pickup_point"),
+                    {"pickup_ts": parse_pickup_time(F.col("pickup_time"))})
+    df = df.withColumn("time_ok", F.col("pickup_ts").isNotNull())
     reason = F.concat_ws(
         "; ",
         F.when(~F.col("point_ok"), point_reason("pickup_point")),
