@@ -170,3 +170,27 @@ def test_block_cells_in_grid_counts_faces_edges_corners(spark):
         "x BIGINT, y BIGINT, z BIGINT")
     w = df.select(g.block_cells_in_grid(F.col("x"), F.col("y"), F.col("z"))).collect()
     assert [r[0] for r in w] == [27, 18, 12, 8]
+
+
+def test_sql_functions_follow_the_same_rules(spark):
+    from geospot.functions.sql import register_sql
+
+    register_sql(spark)
+    row = spark.sql("""
+        SELECT ST_Contains('2,2,0,0', '1,1') AS a, ST_Contains('2,2,0,0', '2.000001,1') AS b,
+               ST_Contains(NULL, '1,1') AS c, ST_Contains('NaN,0,2,2', '1,1') AS c2,
+               ST_Contains('1,1,1,1', '(1,1)') AS c3,
+               ST_Within('0,0', '3,4', 5) AS d, ST_Within('0,0', '3,4', 4.999) AS e,
+               ST_Within('0,0', '0,0', -1) AS f, ST_Within('x,0', '0,0', 1) AS f2,
+               CalculateX('(-73.985, 40.76)') AS x, CalculateY('-73.985,40.76') AS y,
+               CalculateX('NaN,1') AS x2,
+               CalculateZ('2009-01-15 12:30:00') AS z, CalculateZ('2009-02-29 12:30:00') AS z2,
+               CalculateGScore(0.000116560305, 0.021137665852, 2, 6, 102951) AS g,
+               CalculateGScore(1.0, 0.0, 2, 6, 102951) AS g0
+    """).first()
+    assert (row.a, row.b, row.c, row.c2, row.c3) == (True, False, False, False, True)
+    assert (row.d, row.e, row.f, row.f2) == (True, False, False, False)
+    assert (row.x, row.y, row.x2) == (-7399, 4075, None)
+    assert (row.z, row.z2) == (15, None)
+    assert row.g == pytest.approx(283.842451, abs=1e-4)
+    assert row.g0 is None
