@@ -36,6 +36,8 @@ def project_g_score(
     n_cells: Column | int,
 ) -> Column:
     """Score with integer division under the root; null when the deviation is zero."""
+    # mean and stddev each appear once in the expression, so a scalar subquery
+    # passed for either is planned once.
     mean, stddev, n_cells = _as_col(mean), _as_col(stddev), _as_col(n_cells)
     w = n_neighbors.cast("bigint")
     n = n_cells.cast("bigint")

@@ -182,11 +182,14 @@ def cell_neighbors(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
 
 
 def _with_moments(
-    df: DataFrame, moments: DataFrame, group_cols: Sequence[str]
+    df: DataFrame, moments: DataFrame, group_cols: Sequence[str], grid: Grid
 ) -> tuple[DataFrame, Column, Column, Column]:
     if not group_cols:
-        m = moments.select(F.struct("mean", "stddev", "n_cells").alias("m")).scalar()
-        return df, m.getField("mean"), m.getField("stddev"), m.getField("n_cells")
+        # Two scalar subqueries over the same aggregate, each referenced once: the
+        # optimizer merges them into one, which reuses the cube's shuffle.
+        mean = moments.select("mean").scalar()
+        stddev = moments.select("stddev").scalar()
+        return df, mean, stddev, F.lit(grid.n_cells).cast("bigint")
     # One row per group (for example per month): bounded by the calendar, not the data.
     joined = df.join(
         F.broadcast(moments.select(*group_cols, "mean", "stddev", "n_cells")),
@@ -202,7 +205,7 @@ def score_cells(
     """Occupied cells with ``n, n_neighbors, neighbor_sum`` and the project's ``g_score``."""
     moments = grid_moments(counts, grid, group_cols)
     sums = neighborhood_sums(counts, group_cols)
-    df, mean, stddev, n_cells = _with_moments(sums, moments, group_cols)
+    df, mean, stddev, n_cells = _with_moments(sums, moments, group_cols, grid)
     return df.withColumn(
         "g_score",
         project_g_score(mean, stddev, F.col("n_neighbors"), F.col("neighbor_sum"), n_cells),
@@ -215,7 +218,7 @@ def standard_scores(
     """In-grid cells near an occupied cell with the published Gi* ``g_score``."""
     moments = grid_moments(counts, grid, group_cols)
     sums = block_sums(counts, grid, group_cols)
-    df, mean, stddev, n_cells = _with_moments(sums, moments, group_cols)
+    df, mean, stddev, n_cells = _with_moments(sums, moments, group_cols, grid)
     return df.withColumn(
         "g_score",
         standard_g_score(mean, stddev, F.col("n_block_cells"), F.col("block_sum"), n_cells),
