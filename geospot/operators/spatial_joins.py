@@ -37,8 +37,9 @@ from geospot.functions.geometry import (
 # Default finest cell for rectangle keys (degrees) and growth factor between levels.
 BASE_BUCKET = 1.0 / 32
 LEVEL_RATIO = 4
-# Rectangle-key rows under which the rectangle side is broadcast.
-BROADCAST_MAX_KEYS = 2_000_000
+# Rectangle-key rows under which the rectangle side is broadcast (a key row is about
+# a hundred bytes plus the caller's columns, so this keeps broadcasts to tens of MB).
+BROADCAST_MAX_KEYS = 250_000
 
 _K = ("_gk_level", "_gk_x", "_gk_y")
 

@@ -81,7 +81,7 @@ def _literal(parse: Callable, text: str):
 
 
 def build_request(spark: SparkSession, data_dir: str, query: str, args: list[str]) -> DataFrame:
-    """The result DataFrame of one request; raises ``Rejected`` when it cannot run."""
+    """The result rows of one request; raises ``Rejected`` when it cannot run."""
     if query not in ARITY:
         raise Rejected(f"unknown query {query!r}")
     if len(args) != ARITY[query]:
@@ -120,11 +120,42 @@ def build_request(spark: SparkSession, data_dir: str, query: str, args: list[str
     return hotcells.top_cells(scored, 50)
 
 
+def count_request(spark: SparkSession, data_dir: str, query: str, args: list[str]) -> int:
+    """Row count of one request's result.
+
+    Join results are counted without producing their rows: points collapse to
+    weighted distinct locations and only weight products are summed, so a location
+    holding a third of all rows costs one row, not a third squared of pairs.
+    """
+    if query == "rangejoinquery" and len(args) == 2:
+        points = _points(spark, data_dir, args[0]).select("lon", "lat")
+        rects = _rectangles(spark, data_dir, args[1]).select("xmin", "ymin", "xmax", "ymax")
+        counts = zones.count_points_in(rects.withColumn("_one", F.lit(1)), points, ["_one"])
+        return int(counts.agg(F.coalesce(F.sum("n_points"), F.lit(0))).first()[0])
+    if query == "distancejoinquery" and len(args) == 3:
+        d = _literal(filters.parse_number, args[2])
+        left = spatial_joins.weighted_points(_points(spark, data_dir, args[0]).select("lon", "lat"))
+        right = spatial_joins.weighted_points(_points(spark, data_dir, args[1]).select("lon", "lat"))
+        pairs = spatial_joins.distance_join(
+            left.withColumnRenamed("w", "wl"),
+            right.select(F.col("lon").alias("lon_r"), F.col("lat").alias("lat_r"),
+                         F.col("w").alias("wr")),
+            d, right_lon="lon_r", right_lat="lat_r",
+        )
+        total = pairs.agg(F.coalesce(F.sum(F.col("wl") * F.col("wr")), F.lit(0))).first()[0]
+        return int(total)
+    return build_request(spark, data_dir, query, args).count()
+
+
 def _run_one(spark: SparkSession, data_dir: str, task_id: int, name: str, args: list[str]):
     query = (name or "").strip().lower()
     try:
-        n = build_request(spark, data_dir, query, [a for a in (args or [])]).count()
-        return (task_id, query, int(n), "ok")
+        args = list(args or [])
+        if query not in ARITY:
+            raise Rejected(f"unknown query {query!r}")
+        if len(args) != ARITY[query]:
+            raise Rejected(f"{query} takes {ARITY[query]} arguments, got {len(args)}")
+        return (task_id, query, count_request(spark, data_dir, query, args), "ok")
     except Rejected:
         return (task_id, query, None, "rejected")
 

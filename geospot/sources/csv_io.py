@@ -13,6 +13,7 @@ text; with ``"drop"`` bad rows are left out.  The error is raised by the executo
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,12 +103,14 @@ def write_rows(
     out.write.mode("overwrite").csv(path, header=False)
 
 
-def write_count_reports(spark: SparkSession, counts: DataFrame, prefix: str) -> None:
+def write_count_reports(spark: SparkSession, counts: DataFrame, prefix: str,
+                        parallelism: int = 8) -> None:
     """One report per row of ``counts`` (``task_id, query, n_rows``).
 
     Report ``i`` goes to ``<prefix><i>`` as a headerless file of one column and two
     lines: the query name, then the count.  Earlier reports are overwritten.  Rows
-    with a null count (rejected requests) write ``null`` as the count.
+    with a null count (rejected requests) write ``null`` as the count.  ``counts``
+    is a short report (one row per request); its files are written concurrently.
     """
     lines = counts.select(
         "task_id",
@@ -121,11 +124,14 @@ def write_count_reports(spark: SparkSession, counts: DataFrame, prefix: str) ->
             )
         ).alias("l"),
     ).select("task_id", "l.line", "l.value")
-    for row in counts.select("task_id").collect():
-        task = row["task_id"]
+    def write_one(task) -> None:
         write_rows(
             lines.where(F.col("task_id") == task).select("value", "line"),
             f"{prefix}{task}",
             order_by=["line"],
             drop=["line"],
         )
+
+    tasks = [row["task_id"] for row in counts.select("task_id").collect()]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(write_one, tasks))
