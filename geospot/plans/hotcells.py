@@ -239,6 +239,24 @@ FROM scored QUALIFY rank <= 50
 """
 
 
+def hot_cell_scores_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occupied cell of each calendar month with its count, neighbourhood figures
+    and the project's score, each month analysed alone on the default grid."""
+    cells = trip_cells(spark, data_dir).withColumn(
+        "month", F.date_format("pickup_ts", "yyyy-MM")
+    )
+    counts = hc.cell_counts(cells, DEFAULT_GRID, ["month"])
+    return hc.score_cells(counts, DEFAULT_GRID, ["month"])
+
+
+HOT_CELL_SCORES_PER_MONTH_SQL = f"""
+WITH {TRIPS_PARSED},
+months AS (SELECT *, strftime(pickup_ts, '%Y-%m') AS month FROM trips_parsed),
+{trip_cube_sql(source="months", extra="month")}, {project_scores_sql(N_DEFAULT, extra="month")}
+SELECT month, x, y, z, n, n_neighbors, neighbor_sum, g_score FROM scored
+"""
+
+
 def hot_cells_day_of_year(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Hot cells with day of year as the time step (z in [1, 366])."""
     grid = DAY_OF_YEAR_GRID
