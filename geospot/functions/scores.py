@@ -9,8 +9,7 @@ weight, mean and S the mean and population standard deviation of counts over eve
 grid cell (empty ones included) and N the number of cells.
 
 * ``project_g_score``: W counts the *occupied* cells of the block and
-  ``q = (N*W - W*W) div (N - 1)`` uses integer division, as the original hot-cell
-  job computes it.
+  ``q = (N*W - W*W) div (N - 1)`` uses integer division (the project's own form).
 * ``standard_g_score``: the published Gi* statistic (Ord and Getis, 1995), where W
   counts the block cells that lie inside the grid and q uses real division.
 

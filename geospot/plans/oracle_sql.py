@@ -1,4 +1,4 @@
-"""Shared DuckDB fragments for the reference SQL of each job.
+"""Shared DuckDB fragments for the plain SQL statements that check each job.
 
 Every job in ``geospot.plans`` that has an exact answer keeps beside it a plain SQL
 statement, written without grid keys or any other optimisation, that computes the same

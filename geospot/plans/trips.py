@@ -1,8 +1,8 @@
 """Trip jobs: typed load with quarantine, validation report and current trip state.
 
 Each job takes the Spark session and the folder holding the raw tables as Parquet
-(``taxi_trips.parquet`` and friends) and returns a DataFrame.  Reference SQL for
-DuckDB sits beside each job that has an exact answer.
+(``taxi_trips.parquet`` and friends) and returns a DataFrame.  A plain DuckDB
+statement that computes the same rows sits beside each job with an exact answer.
 """
 
 from __future__ import annotations

@@ -27,6 +27,7 @@ def _read_single_csv(folder):
 
 
 def test_points_round_trip_and_invalid_rows(spark, tmp_path):
+    # Made-up point lines; the extra ones below are deliberately malformed.
     good = ["-73.985000,40.755000", " 1 , 2 ", "1,2,3"]
     _write_lines(str(tmp_path / "pts"), good)
     rows = csv_io.read_points(spark, str(tmp_path / "pts")).collect()

@@ -19,6 +19,7 @@ def points_df(spark, texts):
 
 
 def test_point_parsing_rules(spark):
+    # Made-up point texts, valid and deliberately malformed.
     texts = [" 1 , 2 ", "1,2,3", "(1,2)", "1", "a,b", "NaN,0", "inf,1", "", None, "1,"]
     rows = points_df(spark, texts).collect()
     got = {r["point"]: (r["lon"], r["lat"], r["point_ok"]) for r in rows}
@@ -30,6 +31,7 @@ def test_point_parsing_rules(spark):
 
 
 def test_rectangle_parsing_orders_corners(spark):
+    # Made-up rectangle texts, valid and deliberately malformed.
     df = loaders.with_rectangle(spark.createDataFrame(
         [("2,2,0,0",), (" 0 , 0 , 2 , 2 ",), ("1,1,1,1",), ("1,2,3",), ("NaN,0,1,1",), (None,)],
         "rectangle STRING"))
@@ -86,6 +88,7 @@ def test_binning_floors_in_doubles(spark):
 
 
 def test_time_steps_and_invalid_dates(spark):
+    # Made-up pickup rows; some times are deliberately malformed or impossible.
     raw = spark.createDataFrame(
         [("(1,1)", "2009-01-15 12:30:00"), ("(1,1)", "2009-02-15 23:30:00"),
          ("(1,1)", "2009-02-29 01:00:00"), ("(1,1)", "2009-01-15T12:30:00.000"),
