@@ -17,6 +17,15 @@ Key sizes:
   is under ``broadcast_max_keys``; otherwise both sides shuffle on the key.
 * Distances: cells of side D.  One side keeps its own cell; the other explodes to the
   cells its D-square touches (at most 3 x 3 in the plane, 3 x 3 x 3 on the sphere).
+
+Hot keys: when one cell holds a large share of the rows (a taxi stand), adaptive
+query execution already splits the skewed shuffle partition at run time.  Passing
+``hot_key_rows`` makes the split explicit: cells of the single-key side holding at
+least that many rows are found by one aggregation, their rows are spread over
+``salt_buckets`` salts, and only the other side's rows for those cells are
+replicated once per salt.  Every pair is still produced exactly once.  Finding the
+hot cells costs one more pass over that side, so it is off unless asked for; jobs
+that only count pairs never need it, because they join weighted distinct locations.
 """
 
 from __future__ import annotations
@@ -142,16 +151,24 @@ class RectangleKeys:
         how: str = "inner",
         lon: str = "lon",
         lat: str = "lat",
+        hot_key_rows: int | None = None,
     ) -> DataFrame:
         """Point rows joined to rectangles that contain them (closed), by ``how``.
 
         ``how`` is ``inner`` (one row per matching pair) or ``left_semi`` (point rows,
-        once per level, that lie in at least one rectangle).
+        once per level, that lie in at least one rectangle).  ``hot_key_rows`` salts
+        cells holding at least that many points when the keys are not broadcast.
         """
         keyed_points = self.key_points(points, lon, lat)
-        r = self.keyed.alias("_r")
+        rect_keys = self.keyed
+        keys = list(_K)
+        if hot_key_rows and not self.broadcast:
+            keyed_points, rect_keys, keys = salt_hot_keys(
+                keyed_points, rect_keys, keys, hot_key_rows
+            )
+        r = rect_keys.alias("_r")
         p = keyed_points.alias("_p")
-        cond = [F.col(f"_p.{k}") == F.col(f"_r.{k}") for k in _K] + [
+        cond = [F.col(f"_p.{k}") == F.col(f"_r.{k}") for k in keys] + [
             contains(
                 F.col("_r.xmin"), F.col("_r.ymin"), F.col("_r.xmax"), F.col("_r.ymax"),
                 F.col(f"_p.{lon}"), F.col(f"_p.{lat}"),
@@ -161,20 +178,22 @@ class RectangleKeys:
         for c in cond[1:]:
             cond_all = cond_all & c
         if how == "left_semi":
-            return p.join(r, cond_all, "left_semi").drop(*_K)
+            return p.join(r, cond_all, "left_semi").drop(*keys)
         joined = p.join(r, cond_all, "inner")
         point_cols = [F.col(f"_p.{c}") for c in points.columns]
-        rect_cols = [F.col(f"_r.{c}") for c in self.keyed.columns if not c.startswith("_gk")]
+        rect_cols = [F.col(f"_r.{c}") for c in self.keyed.columns
+                     if not c.startswith("_gk") and c != "_salt"]
         return joined.select(*rect_cols, *point_cols)
 
 
-def range_join(rects: DataFrame, points: DataFrame, **key_options) -> DataFrame:
+def range_join(rects: DataFrame, points: DataFrame, hot_key_rows: int | None = None,
+               **key_options) -> DataFrame:
     """One row per (rectangle row, point row) with the point inside or on the rectangle.
 
     ``rects`` needs valid ``xmin, ymin, xmax, ymax``; ``points`` valid ``lon, lat``.
     All other columns of both sides are kept and must not clash.
     """
-    return RectangleKeys(rects, **key_options).join(points)
+    return RectangleKeys(rects, **key_options).join(points, hot_key_rows=hot_key_rows)
 
 
 def _cells_around(value: Column, reach: float, size: float) -> Column:
@@ -192,6 +211,7 @@ def distance_join(
     right_lon: str | None = None,
     right_lat: str | None = None,
     distance_col: str | None = None,
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """One row per (left row, right row) at planar distance ``<= distance``.
 
@@ -213,15 +233,16 @@ def distance_join(
         right.withColumn("_dk_x", F.explode(_cells_around(F.col(right_lon), reach, size)))
         .withColumn("_dk_y", F.explode(_cells_around(F.col(right_lat), reach, size)))
     )
+    keys = ["_dk_x", "_dk_y"]
+    if hot_key_rows:
+        lk, rk, keys = salt_hot_keys(lk, rk, keys, hot_key_rows)
     l_alias, r_alias = lk.alias("_l"), rk.alias("_r")
     dist = planar_distance(
         F.col(f"_l.{lon}"), F.col(f"_l.{lat}"), F.col(f"_r.{right_lon}"), F.col(f"_r.{right_lat}")
     )
-    cond = (
-        (F.col("_l._dk_x") == F.col("_r._dk_x"))
-        & (F.col("_l._dk_y") == F.col("_r._dk_y"))
-        & (dist <= F.lit(distance))
-    )
+    cond = dist <= F.lit(distance)
+    for k in keys:
+        cond = (F.col(f"_l.{k}") == F.col(f"_r.{k}")) & cond
     cols = [F.col(f"_l.{c}") for c in left.columns] + [F.col(f"_r.{c}") for c in right.columns]
     if distance_col:
         cols.append(dist.alias(distance_col))
@@ -238,6 +259,7 @@ def distance_join_km(
     right_lon: str | None = None,
     right_lat: str | None = None,
     distance_col: str | None = "km",
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """One row per (left row, right row) within ``km`` kilometres by haversine.
 
@@ -270,18 +292,59 @@ def distance_join_km(
     dist = haversine_km(
         F.col(f"_l.{lon}"), F.col(f"_l.{lat}"), F.col(f"_r.{right_lon}"), F.col(f"_r.{right_lat}")
     )
-    cond = (
-        (F.col("_l._sk_x") == F.col("_r._sk_x"))
-        & (F.col("_l._sk_y") == F.col("_r._sk_y"))
-        & (F.col("_l._sk_z") == F.col("_r._sk_z"))
-        & (dist <= F.lit(km))
-    )
+    keys = ["_sk_x", "_sk_y", "_sk_z"]
+    if hot_key_rows:
+        lk, rk, keys = salt_hot_keys(lk, rk, keys, hot_key_rows)
+    cond = dist <= F.lit(km)
+    for k in keys:
+        cond = (F.col(f"_l.{k}") == F.col(f"_r.{k}")) & cond
     cols = [F.col(f"_l.{c}") for c in left.columns] + [F.col(f"_r.{c}") for c in right.columns]
     if distance_col:
         cols.append(dist.alias(distance_col))
     return lk.alias("_l").join(rk.alias("_r"), cond, "inner").select(*cols)
 
 
+SALT_BUCKETS = 32
+# Most hot keys salted per join; keys beyond it are left to adaptive skew splitting.
+MAX_HOT_KEYS = 10_000
+
+
+def salt_hot_keys(
+    single: DataFrame,
+    multi: DataFrame,
+    keys: list[str],
+    hot_key_rows: int,
+    salt_buckets: int = SALT_BUCKETS,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Add a ``_salt`` join key that spreads the hot keys of ``single`` over buckets.
+
+    ``single`` is the side with one row per original row and key; ``multi`` the side
+    whose rows are replicated for hot keys.  Returns both sides and the extended key
+    list.  The hot-key table is bounded (at most ``MAX_HOT_KEYS`` rows) and broadcast.
+    """
+    hot = (
+        single.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= hot_key_rows)
+        .orderBy(F.col("_rows").desc())
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.lit(True).alias("_hot"))
+    )
+    hot = F.broadcast(hot)
+    salted_single = single.join(hot, keys, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.floor(F.rand() * salt_buckets).cast("int")).otherwise(F.lit(0)),
+    ).drop("_hot")
+    salted_multi = multi.join(hot, keys, "left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+            .otherwise(F.array(F.lit(0)))
+        ),
+    ).drop("_hot")
+    return salted_single, salted_multi, [*keys, "_salt"]
+
+
 def weighted_points(points: DataFrame, lon: str = "lon", lat: str = "lat",
                     keys: tuple[str, ...] = ()) -> DataFrame:
     """Collapse rows with equal coordinates (and ``keys``) into one row with weight ``w``.

@@ -102,7 +102,8 @@ def range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (postal area, landmark) pair with the landmark inside or on the area."""
     areas = valid_areas(spark, data_dir).select("area_id", "rectangle", "xmin", "ymin", "xmax", "ymax")
     points = valid_landmarks(spark, data_dir).select("point_id", "point", "lon", "lat")
-    return spatial_joins.range_join(areas, points).select("area_id", "rectangle", "point_id", "point")
+    pairs = spatial_joins.range_join(areas, points)
+    return pairs.select("area_id", "rectangle", "point_id", "point")
 
 
 RANGE_JOIN_SQL = f"""

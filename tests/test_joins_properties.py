@@ -113,3 +113,41 @@ def test_join_plans_use_equality_keys(spark):
         assert "NestedLoopJoin" not in plan
         assert "HashJoin" in plan or "SortMergeJoin" in plan
         assert "Python" not in plan
+
+
+def _with_hot_spot(pts, share=3):
+    """A third of all rows at one location, as a busy taxi stand would give."""
+    extra = [(10_000 + i, 0.123456, -0.654321) for i in range(len(pts) // (share - 1))]
+    return pts + extra
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_salted_distance_join_equals_cross_join(spark, seed):
+    rng = random.Random(seed)
+    pts = _with_hot_spot(_random_points(rng, 150, snap=0.05))
+    left = spark.createDataFrame(pts, "a INT, lon DOUBLE, lat DOUBLE")
+    right = spark.createDataFrame(pts, "b INT, lon_r DOUBLE, lat_r DOUBLE")
+    pairs = spatial_joins.distance_join(left, right, 0.2, right_lon="lon_r", right_lat="lat_r",
+                                        hot_key_rows=20)
+    got = sorted(tuple(r) for r in pairs.select("a", "b").collect())
+    expected = sorted((p[0], q[0]) for p in pts for q in pts
+                      if math.sqrt((p[1] - q[1]) ** 2 + (p[2] - q[2]) ** 2) <= 0.2)
+    assert got == expected
+
+
+def test_salted_range_join_equals_cross_join(spark):
+    rng = random.Random(8)
+    pts = _with_hot_spot(_random_points(rng, 200, snap=0.01))
+    rects = _random_rects(rng, 30) + [(99, 0.1, -0.7, 0.2, -0.6), (98, 0.123456, -0.654321,
+                                                                  0.123456, -0.654321)]
+    pdf = spark.createDataFrame(pts, "pid INT, lon DOUBLE, lat DOUBLE")
+    rdf = spark.createDataFrame(rects, "rid INT, xmin DOUBLE, ymin DOUBLE, xmax DOUBLE, ymax DOUBLE")
+    keys = spatial_joins.RectangleKeys(rdf, broadcast_max_keys=0)
+    assert not keys.broadcast
+    got = sorted((r["rid"], r["pid"]) for r in
+                 keys.join(pdf, hot_key_rows=20).select("rid", "pid").collect())
+    expected = sorted((r[0], p[0]) for r in rects for p in pts
+                      if r[1] <= p[1] <= r[3] and r[2] <= p[2] <= r[4])
+    assert got == expected
+    semi = keys.join(pdf, how="left_semi", hot_key_rows=20).select("pid").distinct().count()
+    assert semi == len({p for _, p in expected})
