@@ -38,19 +38,15 @@ CELL = ["x", "y", "z"]
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
 
+# The same offsets as one SQL array literal: one expression to parse instead of
+# hundreds of column objects to build.
+_OFFSETS_SQL = "array(" + ", ".join(
+    f"named_struct('dx', {dx}L, 'dy', {dy}L, 'dz', {dz}L)" for dx, dy, dz in _OFFSETS
+) + ")"
+
+
 def _offsets() -> Column:
-    return F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(dx).cast("bigint").alias("dx"),
-                    F.lit(dy).cast("bigint").alias("dy"),
-                    F.lit(dz).cast("bigint").alias("dz"),
-                )
-                for dx, dy, dz in _OFFSETS
-            ]
-        )
-    )
+    return F.explode(F.expr(_OFFSETS_SQL))
 
 
 def assign_cells(

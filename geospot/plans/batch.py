@@ -114,7 +114,7 @@ def build_request(spark: SparkSession, data_dir: str, query: str, args: list[str
     raw = _table(spark, data_dir, args[0])
     if not {"pickup_point", "pickup_time"} <= set(raw.columns):
         raise Rejected(f"table {args[0]!r} has no pickup point and time")
-    pickups = loaders.parse_taxi_trips(raw.select("pickup_point", "pickup_time"))
+    pickups = loaders.parse_taxi_trips(raw.select("pickup_point", "pickup_time"), reasons=False)
     cells = hotcells.assign_cells(pickups.where(F.col("point_ok") & F.col("time_ok")))
     scored = hotcells.score_cells(hotcells.cell_counts(cells))
     return hotcells.top_cells(scored, 50)

@@ -17,17 +17,19 @@ from geospot.sources.tables import read_table, table_path
 
 
 def valid_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = loaders.parse_landmarks(read_table(spark, data_dir, "landmarks"))
+    parsed = loaders.parse_landmarks(read_table(spark, data_dir, "landmarks"), reasons=False)
     return parsed.where(F.col("point_ok")).select(*loaders.LANDMARK_COLUMNS)
 
 
 def valid_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = loaders.parse_postal_areas(read_table(spark, data_dir, "postal_areas"))
+    parsed = loaders.parse_postal_areas(read_table(spark, data_dir, "postal_areas"),
+                                        reasons=False)
     return parsed.where(F.col("rect_ok")).select(*loaders.AREA_COLUMNS)
 
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = loaders.parse_ride_requests(read_table(spark, data_dir, "ride_requests"))
+    parsed = loaders.parse_ride_requests(read_table(spark, data_dir, "ride_requests"),
+                                         reasons=False)
     return parsed.where(F.col("point_ok"))
 
 

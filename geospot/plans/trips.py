@@ -19,7 +19,7 @@ from geospot.sources.tables import read_table, table_path
 
 def parsed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip row with pickup point and time parsed and judged separately."""
-    return loaders.parse_taxi_trips(read_table(spark, data_dir, "taxi_trips"))
+    return loaders.parse_taxi_trips(read_table(spark, data_dir, "taxi_trips"), reasons=False)
 
 
 def valid_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def load_taxi_trips(spark: SparkSession, data_dir: str, out_dir: str | None = No
     typed table keeps every row with ``point_ok``/``time_ok`` flags.
     """
     out_dir = out_dir or job_dir(spark, "load_taxi_trips", table_path(data_dir, "taxi_trips"))
-    parsed = parsed_trips(spark, data_dir)
+    parsed = loaders.parse_taxi_trips(read_table(spark, data_dir, "taxi_trips"))
     typed_cols = loaders.TRIP_COLUMNS
     (
         parsed.select(*typed_cols, "pickup_point", "pickup_time", "reason")

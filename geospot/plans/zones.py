@@ -200,7 +200,8 @@ SELECT trip_id, loaded_at, pickup_point, lon, lat, dist FROM d WHERE dist <= 0.0
 
 def ride_requests_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride requests inside each valid taxi zone row, by zone id, zero included."""
-    requests = loaders.parse_ride_requests(read_table(spark, data_dir, "ride_requests"))
+    requests = loaders.parse_ride_requests(read_table(spark, data_dir, "ride_requests"),
+                                           reasons=False)
     rects = zones.valid_rectangles(_zones(spark, data_dir))
     counts = zones.counts_per_row(rects, requests.where(F.col("point_ok")), ["zone_id"])
     return counts.select("zone_id", F.col("n_points").alias("n_requests"))

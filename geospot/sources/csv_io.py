@@ -70,7 +70,7 @@ def read_trips(
     _check(on_invalid)
     raw = spark.read.csv(path, sep=";", header=False, inferSchema=False)
     trips = raw.select(F.col("_c1").alias("pickup_time"), F.col("_c5").alias("pickup_point"))
-    parsed = loaders.parse_taxi_trips(trips)
+    parsed = loaders.parse_taxi_trips(trips, reasons=False)
     ok = F.col("point_ok") & (F.col("time_ok") if require_time else F.lit(True))
     msg = F.concat(
         F.lit("invalid trip: "),

@@ -38,75 +38,95 @@ def parse_once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
-def with_point(df: DataFrame, text_col: str, prefix: str = "") -> DataFrame:
-    """Add ``lon``, ``lat`` and ``point_ok`` parsed from ``text_col``."""
+def _point_parts(text_col: str, prefix: str) -> tuple[dict[str, Column], dict[str, Column], Column]:
+    """Generator fields, derived columns and the validity test of one point column."""
     raw_lon, raw_lat = f"_{prefix}{text_col}_lon", f"_{prefix}{text_col}_lat"
     lon, lat = number_fields(F.col(text_col), 2, strip_parens=True)
-    parsed = parse_once(df, {raw_lon: lon, raw_lat: lat})
     ok = is_finite(F.col(raw_lon)) & is_finite(F.col(raw_lat))
-    return parsed.withColumns(
-        {
-            f"{prefix}lon": F.when(ok, F.col(raw_lon)),
-            f"{prefix}lat": F.when(ok, F.col(raw_lat)),
-            f"{prefix}point_ok": ok,
-        }
-    ).drop(raw_lon, raw_lat)
+    derived = {
+        f"{prefix}lon": F.when(ok, F.col(raw_lon)),
+        f"{prefix}lat": F.when(ok, F.col(raw_lat)),
+        f"{prefix}point_ok": ok,
+    }
+    return {raw_lon: lon, raw_lat: lat}, derived, ok
+
+
+def _finish(parsed: DataFrame, original: list[str], derived: dict[str, Column]) -> DataFrame:
+    """Original columns (replaced where re-derived) followed by the new ones, in one step."""
+    kept = [F.col(c) if c not in derived else derived[c].alias(c) for c in original]
+    added = [expr.alias(name) for name, expr in derived.items() if name not in original]
+    return parsed.select(*kept, *added)
 
 
-def with_rectangle(df: DataFrame, text_col: str = "rectangle") -> DataFrame:
+def with_point(df: DataFrame, text_col: str, prefix: str = "") -> DataFrame:
+    """Add ``lon``, ``lat`` and ``point_ok`` parsed from ``text_col``."""
+    fields, derived, _ = _point_parts(text_col, prefix)
+    return _finish(parse_once(df, fields), df.columns, derived)
+
+
+def with_rectangle(df: DataFrame, text_col: str = "rectangle",
+                   extra: dict[str, Column] | None = None) -> DataFrame:
     """Add ordered bounds ``xmin, ymin, xmax, ymax`` and ``rect_ok`` parsed from text."""
     names = [f"_{text_col}_{c}" for c in ("x1", "y1", "x2", "y2")]
     parsed = parse_once(df, dict(zip(names, number_fields(F.col(text_col), 4, False))))
     x1, y1, x2, y2 = (F.col(n) for n in names)
     ok = is_finite(x1) & is_finite(y1) & is_finite(x2) & is_finite(y2)
-    return parsed.withColumns(
-        {
-            "xmin": F.when(ok, F.least(x1, x2)),
-            "ymin": F.when(ok, F.least(y1, y2)),
-            "xmax": F.when(ok, F.greatest(x1, x2)),
-            "ymax": F.when(ok, F.greatest(y1, y2)),
-            "rect_ok": ok,
-        }
-    ).drop(*names)
-
-
-def parse_landmarks(raw: DataFrame) -> DataFrame:
+    derived = {
+        "xmin": F.when(ok, F.least(x1, x2)),
+        "ymin": F.when(ok, F.least(y1, y2)),
+        "xmax": F.when(ok, F.greatest(x1, x2)),
+        "ymax": F.when(ok, F.greatest(y1, y2)),
+        "rect_ok": ok,
+    }
+    for name, make in (extra or {}).items():
+        derived[name] = make(ok) if callable(make) else make
+    return _finish(parsed, df.columns, derived)
+
+
+def parse_landmarks(raw: DataFrame, reasons: bool = True) -> DataFrame:
     """Every landmark row with parsed ``lon, lat`` and a ``reason`` (null when valid)."""
-    return with_point(raw, "point").withColumn(
-        "reason", F.when(~F.col("point_ok"), point_reason("point"))
-    )
+    fields, derived, ok = _point_parts("point", "")
+    if reasons:
+        derived["reason"] = F.when(~ok, point_reason("point"))
+    return _finish(parse_once(raw, fields), raw.columns, derived)
 
 
-def parse_ride_requests(raw: DataFrame) -> DataFrame:
+def parse_ride_requests(raw: DataFrame, reasons: bool = True) -> DataFrame:
     """Every request with parsed location, channel lower-cased and trimmed, and a reason."""
-    return (
-        with_point(raw, "point")
-        .withColumn("channel", F.lower(F.trim("channel")))
-        .withColumn("reason", F.when(~F.col("point_ok"), point_reason("point")))
-    )
+    fields, derived, ok = _point_parts("point", "")
+    derived["channel"] = F.lower(F.trim("channel"))
+    if reasons:
+        derived["reason"] = F.when(~ok, point_reason("point"))
+    return _finish(parse_once(raw, fields), raw.columns, derived)
 
 
-def parse_taxi_trips(raw: DataFrame) -> DataFrame:
+def parse_taxi_trips(raw: DataFrame, reasons: bool = True) -> DataFrame:
     """Every trip with pickup time and location parsed once, judged separately.
 
     A bad time never voids the point and a bad point never voids the time: hot-zone
-    jobs read only the point, hot-cell jobs need both.
+    jobs read only the point, hot-cell jobs need both.  ``reasons=False`` leaves out
+    the ``reason`` column, which only quarantines need.
     """
-    df = parse_once(with_point(raw, "pickup_point"),
-                    {"pickup_ts": parse_pickup_time(F.col("pickup_time"))})
-    df = df.withColumn("time_ok", F.col("pickup_ts").isNotNull())
-    reason = F.concat_ws(
-        "; ",
-        F.when(~F.col("point_ok"), point_reason("pickup_point")),
-        F.when(~F.col("time_ok"), time_reason("pickup_time")),
-    )
-    return df.withColumn("reason", F.when(~(F.col("point_ok") & F.col("time_ok")), reason))
-
-
-def parse_postal_areas(raw: DataFrame) -> DataFrame:
+    fields, derived, point_ok = _point_parts("pickup_point", "")
+    fields["_pickup_ts"] = parse_pickup_time(F.col("pickup_time"))
+    time_ok = F.col("_pickup_ts").isNotNull()
+    derived.update({"pickup_ts": F.col("_pickup_ts"), "time_ok": time_ok})
+    if reasons:
+        reason = F.concat_ws(
+            "; ",
+            F.when(~point_ok, point_reason("pickup_point")),
+            F.when(~time_ok, time_reason("pickup_time")),
+        )
+        derived["reason"] = F.when(~(point_ok & time_ok), reason)
+    return _finish(parse_once(raw, fields), raw.columns, derived)
+
+
+def parse_postal_areas(raw: DataFrame, reasons: bool = True) -> DataFrame:
     """Every postal area with ordered bounds and a reason (null when valid)."""
-    return with_rectangle(raw).withColumn(
-        "reason", F.when(~F.col("rect_ok"), rectangle_reason("rectangle"))
+    if not reasons:
+        return with_rectangle(raw)
+    return with_rectangle(
+        raw, extra={"reason": lambda ok: F.when(~ok, rectangle_reason("rectangle"))}
     )
 
 
