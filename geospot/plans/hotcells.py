@@ -15,7 +15,7 @@ from geospot.operators import approx, clusters, demand
 from geospot.operators import hotcells as hc
 from geospot.operators.versions import latest_by_key
 from geospot.plans.oracle_sql import TRIPS_PARSED, project_scores_sql, trip_cube_sql
-from geospot.plans.trips import parsed_trips, valid_pickups
+from geospot.plans.trips import valid_pickups
 from geospot.sources import loaders
 from geospot.sources.csv_io import write_rows
 from geospot.sources.tables import read_table
@@ -362,7 +362,8 @@ def approx_cell_count_quantiles(spark: SparkSession, data_dir: str,
 
 def pickup_kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """``k`` centres summarising where valid pickups concentrate, with their sizes."""
-    points = parsed_trips(spark, data_dir).where(F.col("point_ok"))
+    trips = read_table(spark, data_dir, "taxi_trips")
+    points = loaders.with_point(trips, "pickup_point").where(F.col("point_ok"))
     return demand.kmeans_centres(points, k)
 
 

@@ -20,7 +20,9 @@ from geospot.sources.tables import read_table
 
 
 def _pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_trips(spark, data_dir).where(F.col("point_ok"))
+    """Trips with a valid pickup point; the time is neither read nor parsed."""
+    trips = read_table(spark, data_dir, "taxi_trips")
+    return loaders.with_point(trips, "pickup_point").where(F.col("point_ok"))
 
 
 def _timed_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
