@@ -105,3 +105,18 @@ def distance_query_km(
         band = math.degrees(km / 6371.0088) * (1 + 1e-9) + 1e-9
         out = points.where(F.col("lat").between(cy - band, cy + band) & (dist <= F.lit(km)))
     return out.withColumn(distance_col, dist) if distance_col else out
+
+
+def count_matches(named: dict[str, DataFrame]) -> DataFrame:
+    """``query, n_rows``: the row count of each named result, one job per result.
+
+    Counting runs on the executors; only one number per result reaches the driver
+    side of the union.
+    """
+    from functools import reduce
+
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("query"), "n_rows")
+        for name, df in named.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -68,6 +68,13 @@ def assign_cells(
     return cells.withColumn("in_grid", grid.contains_cell(F.col("x"), F.col("y"), F.col("z")))
 
 
+def assign_time_steps(
+    points: DataFrame, unit: str = "day_of_month", *, ts: str = "pickup_ts"
+) -> DataFrame:
+    """Add the time step ``z`` of each point: day of month (default) or day of year."""
+    return points.withColumn("z", Grid(time_unit=unit).cell_z(F.col(ts)))
+
+
 def clip_to_grid(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Rows whose cell lies inside the grid's inclusive bounds."""
     return cells.where(grid.contains_cell(F.col("x"), F.col("y"), F.col("z")))
@@ -247,3 +254,18 @@ def top_cells_per_group(scored: DataFrame, group_cols: Sequence[str], k: int) ->
     """The ``k`` best cells of each group with ``rank``; the limit is pushed into the window."""
     w = Window.partitionBy(*group_cols).orderBy(*score_order())
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def hot_cells(points: DataFrame, grid: Grid = DEFAULT_GRID, k: int = 50,
+              ts: str = "pickup_ts") -> DataFrame:
+    """End to end: the ``k`` hottest cells of valid points (``lon, lat`` and a time),
+    by the project's score, hottest first, as ``x, y, z``."""
+    counts = cell_counts(assign_cells(points, grid, ts=ts), grid)
+    return top_cells(score_cells(counts, grid), k).select(*CELL)
+
+
+def hot_cells_standard(points: DataFrame, grid: Grid = DEFAULT_GRID, k: int = 50,
+                       ts: str = "pickup_ts") -> DataFrame:
+    """The ``k`` hottest in-grid cells by the published Gi*, with ``g_score``."""
+    counts = cell_counts(assign_cells(points, grid, ts=ts), grid)
+    return top_cells(standard_scores(counts, grid), k).select(*CELL, "g_score")

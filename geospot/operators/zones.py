@@ -82,3 +82,13 @@ def counts_per_row(
     return rects.select(*id_cols).join(counts, list(id_cols), "left").select(
         *id_cols, F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points")
     )
+
+
+def hot_zones(points: DataFrame, zones: DataFrame, **key_options) -> DataFrame:
+    """Points per zone text with at least one point, sorted by the text as bytes."""
+    return zone_counts(zones, points, **key_options).orderBy("rectangle")
+
+
+def hot_zones_all(points: DataFrame, zones: DataFrame, **key_options) -> DataFrame:
+    """Every valid zone text with its point count (0 when empty), sorted by the text."""
+    return zone_counts_all(zones, points, **key_options).orderBy("rectangle")

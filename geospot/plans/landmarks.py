@@ -297,3 +297,24 @@ def approx_distance_join_count(spark: SparkSession, data_dir: str, distance: flo
     """
     est = approx.distance_pair_count(valid_landmarks(spark, data_dir), distance, fraction)
     return est.select(F.col("estimate").alias("est_pairs"))
+
+
+def count_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the four spatial queries on their default parameters:
+    range, range join, distance and distance join over landmarks and postal areas."""
+    return filters.count_matches(
+        {
+            "rangequery": range_query(spark, data_dir),
+            "rangejoinquery": range_join(spark, data_dir),
+            "distancequery": distance_query(spark, data_dir),
+            "distancejoinquery": distance_join(spark, data_dir),
+        }
+    )
+
+
+COUNT_MATCHES_SQL = f"""
+SELECT 'rangequery' AS query, (SELECT count(*) FROM ({RANGE_QUERY_SQL})) AS n_rows
+UNION ALL SELECT 'rangejoinquery', (SELECT count(*) FROM ({RANGE_JOIN_SQL}))
+UNION ALL SELECT 'distancequery', (SELECT count(*) FROM ({DISTANCE_QUERY_SQL}))
+UNION ALL SELECT 'distancejoinquery', (SELECT count(*) FROM ({DISTANCE_JOIN_SQL}))
+"""

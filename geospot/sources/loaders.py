@@ -160,3 +160,42 @@ def write_split(
     good = table.where(F.col("status") == "valid").select(*columns)
     bad = table.where(F.col("status") == "quarantined").select(*quarantine_columns, "reason")
     return good, bad
+
+
+ON_INVALID = ("error", "drop")
+
+
+def _guard(df: DataFrame, ok: Column, message: Column, on_invalid: str) -> DataFrame:
+    if on_invalid not in ON_INVALID:
+        raise ValueError(f"on_invalid must be one of {ON_INVALID}, got {on_invalid!r}")
+    if on_invalid == "drop":
+        return df.where(ok)
+    return df.where(F.when(~ok, F.raise_error(message)).otherwise(F.lit(True)))
+
+
+def pickup_points(trips: DataFrame, on_invalid: str = "error",
+                  require_time: bool = True) -> DataFrame:
+    """Raw trips as typed pickups: ``pickup_ts, lon, lat`` added, parentheses stripped.
+
+    With ``on_invalid="error"`` a row with a bad point (or, when ``require_time``, a
+    bad time) fails the job, naming the text; with ``"drop"`` it is left out.  Each
+    field is judged on its own, so ``require_time=False`` keeps rows whose only fault
+    is the time.
+    """
+    parsed = parse_taxi_trips(trips, reasons=False)
+    ok = F.col("point_ok") & (F.col("time_ok") if require_time else F.lit(True))
+    message = F.concat(
+        F.lit("invalid trip pickup: "),
+        F.coalesce(F.col("pickup_time"), F.lit("null")), F.lit(" "),
+        F.coalesce(F.col("pickup_point"), F.lit("null")),
+    )
+    return _guard(parsed, ok, message, on_invalid).drop("point_ok", "time_ok")
+
+
+def normalize_rectangles(df: DataFrame, col: str = "rectangle",
+                         on_invalid: str = "error") -> DataFrame:
+    """A zone table with ordered bounds ``xmin, ymin, xmax, ymax``, whatever corners it
+    holds; invalid rectangles fail the job (``"error"``) or are left out (``"drop"``)."""
+    parsed = with_rectangle(df, col)
+    message = F.concat(F.lit("invalid rectangle: "), F.coalesce(F.col(col), F.lit("null")))
+    return _guard(parsed, F.col("rect_ok"), message, on_invalid).drop("rect_ok")

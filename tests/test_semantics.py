@@ -197,3 +197,62 @@ def test_sql_functions_follow_the_same_rules(spark):
     assert (row.z, row.z2) == (15, None)
     assert row.g == pytest.approx(283.842451, abs=1e-4)
     assert row.g0 is None
+
+
+def test_pickup_points_and_normalize_rectangles_on_invalid(spark):
+    # Made-up trips and zones; some are deliberately malformed.
+    trips = spark.createDataFrame(
+        [("(-73.985,40.755)", "2009-01-15 13:05:00"), ("(NaN,NaN)", "2009-01-15 13:05:00"),
+         ("(-73.9,40.7)", "2009-02-30 01:00:00")], "pickup_point STRING, pickup_time STRING")
+    assert loaders.pickup_points(trips, "drop").count() == 1
+    assert loaders.pickup_points(trips, "drop", require_time=False).count() == 2
+    with pytest.raises(Exception, match="invalid trip pickup"):
+        loaders.pickup_points(trips).collect()
+    zones_df = spark.createDataFrame([("2,2,0,0",), ("1,2,3",)], "rectangle STRING")
+    kept = loaders.normalize_rectangles(zones_df, on_invalid="drop").collect()
+    assert [(r.xmin, r.ymin, r.xmax, r.ymax) for r in kept] == [(0.0, 0.0, 2.0, 2.0)]
+    with pytest.raises(Exception, match="invalid rectangle"):
+        loaders.normalize_rectangles(zones_df).collect()
+
+
+def test_time_steps_by_unit(spark):
+    df = spark.createDataFrame([("2009-02-15 23:30:00",)], "t STRING").select(
+        F.col("t").cast("timestamp_ntz").alias("pickup_ts"))
+    assert hotcells.assign_time_steps(df).first()["z"] == 15
+    assert hotcells.assign_time_steps(df, "day_of_year").first()["z"] == 46
+
+
+def test_end_to_end_operators_equal_jobs(spark, small_dir):
+    from geospot.plans import hotcells as hot_jobs
+    from geospot.plans import zones as zone_jobs
+    from geospot.sources.tables import read_table
+
+    trips = read_table(spark, small_dir, "taxi_trips")
+    points = loaders.pickup_points(trips, "drop")
+    assert [tuple(r) for r in hotcells.hot_cells(points).collect()] == [
+        tuple(r) for r in hot_jobs.hot_cell_analysis(spark, small_dir).collect()]
+    assert [tuple(r) for r in hotcells.hot_cells_standard(points).collect()] == [
+        tuple(r) for r in hot_jobs.hot_cells_standard(spark, small_dir).collect()]
+    zone_rows = read_table(spark, small_dir, "taxi_zones")
+    any_time = loaders.pickup_points(trips, "drop", require_time=False)
+    assert [tuple(r) for r in zones.hot_zones(any_time, zone_rows).collect()] == [
+        tuple(r) for r in zone_jobs.hot_zone_analysis(spark, small_dir).collect()]
+    assert [tuple(r) for r in zones.hot_zones_all(any_time, zone_rows).collect()] == [
+        tuple(r) for r in zone_jobs.hot_zones_all(spark, small_dir).collect()]
+
+
+def test_count_matches(spark):
+    a = spark.range(3)
+    b = spark.range(0)
+    got = {r["query"]: r["n_rows"] for r in filters.count_matches({"a": a, "b": b}).collect()}
+    assert got == {"a": 3, "b": 0}
+
+
+def test_hot_cell_plans_have_no_pairwise_or_python_steps(spark, small_dir):
+    from geospot.plans import hotcells as hot_jobs
+
+    for job in (hot_jobs.hot_cell_analysis, hot_jobs.hot_cells_standard, hot_jobs.cell_neighbors):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan
+        assert "NestedLoopJoin" not in plan
+        assert "Python" not in plan
