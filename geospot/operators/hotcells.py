@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from geospot.functions.scores import project_g_score, standard_g_score
 from geospot.grid import DEFAULT_GRID, Grid
+from geospot.operators.ranking import global_rank
 
 CELL = ["x", "y", "z"]
 
@@ -239,17 +240,30 @@ def top_cells(scored: DataFrame, k: int) -> DataFrame:
     return scored.orderBy(*score_order()).limit(k)
 
 
-def rank_cells(scored: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+# Largest grid whose cells are ranked in a single window; larger grids are ranked
+# over range partitions.  The bound comes from the grid, not from the data.
+WINDOW_MAX_CELLS = 5_000_000
+
+
+def rank_cells(scored: DataFrame, group_cols: Sequence[str] = (),
+               grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Every scored cell with a consecutive ``rank`` from 1 in score order.
 
-    The window holds at most one row per grid cell (per group), a bound set by the
-    grid, not by the data.
+    Scored cells are at most the grid's cells (per group).  Up to
+    ``WINDOW_MAX_CELLS`` one window ranks them; beyond it ``global_rank`` spreads the
+    ranking over range partitions so no task holds every cell.
     """
-    w = Window.partitionBy(*group_cols).orderBy(*score_order()) if group_cols else \
-        Window.orderBy(*score_order())
+    if not group_cols and grid.n_cells > WINDOW_MAX_CELLS:
+        return global_rank(scored, score_order())
+    w = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy(*score_order())
     return scored.withColumn("rank", F.row_number().over(w).cast("bigint"))
 
 
+def rank_top_cells(top: DataFrame) -> DataFrame:
+    """Ranks for an already-limited top list (at most ``k`` rows, one window)."""
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*score_order())).cast("bigint"))
+
+
 def top_cells_per_group(scored: DataFrame, group_cols: Sequence[str], k: int) -> DataFrame:
     """The ``k`` best cells of each group with ``rank``; the limit is pushed into the window."""
     w = Window.partitionBy(*group_cols).orderBy(*score_order())

@@ -146,7 +146,7 @@ SELECT x, y, z FROM scored ORDER BY g_score DESC NULLS LAST, x, y, z LIMIT 50
 
 def run_hot_cell_analysis(spark: SparkSession, data_dir: str, out_dir: str, k: int = 50) -> None:
     """Write the hot cells as one headerless CSV file of ``x,y,z`` in rank order."""
-    ranked = hc.rank_cells(_hot_cells(trip_cells(spark, data_dir), DEFAULT_GRID, k))
+    ranked = hc.rank_top_cells(_hot_cells(trip_cells(spark, data_dir), DEFAULT_GRID, k))
     write_rows(ranked.select("x", "y", "z", "rank"), out_dir, order_by=["rank"], drop=["rank"])
 
 
@@ -197,10 +197,10 @@ SELECT x, y, z, n, n_block_cells, block_sum, g_score FROM std
 def hot_cell_rank_comparison(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Cells in either top ``k``: rank under the project's score and under Gi*."""
     cube = trip_cube(spark, data_dir)
-    project = hc.rank_cells(hc.top_cells(hc.score_cells(cube), k)).select(
+    project = hc.rank_top_cells(hc.top_cells(hc.score_cells(cube), k)).select(
         "x", "y", "z", F.col("rank").cast("int").alias("rank_project")
     )
-    standard = hc.rank_cells(hc.top_cells(hc.standard_scores(cube), k)).select(
+    standard = hc.rank_top_cells(hc.top_cells(hc.standard_scores(cube), k)).select(
         "x", "y", "z", F.col("rank").cast("int").alias("rank_standard")
     )
     return project.join(standard, ["x", "y", "z"], "full_outer")
@@ -328,7 +328,7 @@ def hot_cell_clusters(spark: SparkSession, data_dir: str, k: int = 500) -> DataF
     number of selected cells in it.
     """
     scored = hc.score_cells(trip_cube(spark, data_dir))
-    top = hc.rank_cells(hc.top_cells(scored, k)).select("x", "y", "z", "rank")
+    top = hc.rank_top_cells(hc.top_cells(scored, k)).select("x", "y", "z", "rank")
     return clusters.touching_clusters(top, "rank")
 
 

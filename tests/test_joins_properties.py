@@ -151,3 +151,18 @@ def test_salted_range_join_equals_cross_join(spark):
     assert got == expected
     semi = keys.join(pdf, how="left_semi", hot_key_rows=20).select("pid").distinct().count()
     assert semi == len({p for _, p in expected})
+
+
+def test_global_rank_equals_single_window(spark):
+    from pyspark.sql import Window
+
+    from geospot.operators.ranking import global_rank
+
+    rng = random.Random(12)
+    rows = [(i, rng.choice([None, rng.randint(0, 50) / 7.0])) for i in range(500)]
+    df = spark.createDataFrame(rows, "id INT, score DOUBLE")
+    order = [F.col("score").desc_nulls_last(), F.col("id").asc()]
+    got = {r["id"]: r["rank"] for r in global_rank(df, order, partitions=7).collect()}
+    want = {r["id"]: r["rank"] for r in
+            df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
