@@ -17,8 +17,9 @@ from geospot.operators.versions import latest_by_key
 from geospot.plans.oracle_sql import TRIPS_PARSED, project_scores_sql, trip_cube_sql
 from geospot.plans.trips import valid_pickups
 from geospot.sources import loaders
-from geospot.sources.csv_io import write_rows
-from geospot.sources.tables import read_table
+from geospot.session import job_dir
+from geospot.sources.csv_io import write_report
+from geospot.sources.tables import read_table, table_path
 
 N_DEFAULT = DEFAULT_GRID.n_cells
 
@@ -133,9 +134,17 @@ def _hot_cells(cells: DataFrame, grid: Grid, k: int) -> DataFrame:
     return hc.top_cells(scored, k)
 
 
-def hot_cell_analysis(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    """The ``k`` hottest cells by the project's score, hottest first: ``x, y, z``."""
-    return _hot_cells(trip_cells(spark, data_dir), DEFAULT_GRID, k).select("x", "y", "z")
+def hot_cell_analysis(spark: SparkSession, data_dir: str, k: int = 50,
+                      out_dir: str | None = None) -> DataFrame:
+    """The ``k`` hottest cells by the project's score, hottest first: ``x, y, z``.
+
+    Writes them as one headerless CSV file in rank order to ``out_dir`` (default: a
+    folder under ``spark.checkpoint.dir``, overwritten) and returns the written rows.
+    """
+    out_dir = out_dir or job_dir(spark, "hot_cell_analysis", table_path(data_dir, "taxi_trips"))
+    ranked = hc.rank_top_cells(_hot_cells(trip_cells(spark, data_dir), DEFAULT_GRID, k))
+    return write_report(ranked.select("x", "y", "z", "rank"), out_dir,
+                        "x BIGINT, y BIGINT, z BIGINT", ["rank"], drop=["rank"])
 
 
 HOT_CELL_ANALYSIS_SQL = f"""
@@ -144,12 +153,6 @@ SELECT x, y, z FROM scored ORDER BY g_score DESC NULLS LAST, x, y, z LIMIT 50
 """
 
 
-def run_hot_cell_analysis(spark: SparkSession, data_dir: str, out_dir: str, k: int = 50) -> None:
-    """Write the hot cells as one headerless CSV file of ``x,y,z`` in rank order."""
-    ranked = hc.rank_top_cells(_hot_cells(trip_cells(spark, data_dir), DEFAULT_GRID, k))
-    write_rows(ranked.select("x", "y", "z", "rank"), out_dir, order_by=["rank"], drop=["rank"])
-
-
 def hot_cells_standard(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` hottest in-grid cells by the published Gi* statistic, with the score."""
     scored = hc.standard_scores(trip_cube(spark, data_dir))

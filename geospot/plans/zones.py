@@ -15,8 +15,9 @@ from geospot.operators import filters, zones
 from geospot.plans.oracle_sql import REQUESTS_VALID, TRIPS_PARSED, rectangles_valid
 from geospot.plans.trips import parsed_trips
 from geospot.sources import loaders
-from geospot.sources.csv_io import write_rows
-from geospot.sources.tables import read_table
+from geospot.session import job_dir
+from geospot.sources.csv_io import write_report
+from geospot.sources.tables import read_table, table_path
 
 
 def _pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,23 +42,30 @@ pairs AS (
 )"""
 
 
-def hot_zone_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per zone text with at least one pickup, sorted by the text as bytes."""
     return zones.zone_counts(_zones(spark, data_dir), _pickup_points(spark, data_dir)).orderBy(
         "rectangle"
     )
 
 
+def hot_zone_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hot zones written as one headerless CSV file (rectangle quoted) in text order.
+
+    Overwrites ``out_dir`` (default: a folder under ``spark.checkpoint.dir``) and
+    returns the written rows: ``rectangle, n_points``.
+    """
+    out_dir = out_dir or job_dir(spark, "hot_zone_analysis", table_path(data_dir, "taxi_trips"),
+                                 table_path(data_dir, "taxi_zones"))
+    return write_report(hot_zone_counts(spark, data_dir), out_dir,
+                        "rectangle STRING, n_points BIGINT", ["rectangle"])
+
+
 HOT_ZONE_ANALYSIS_SQL = f"""{_ZONE_PAIRS}
 SELECT rectangle, count(*) AS n_points FROM pairs GROUP BY rectangle ORDER BY rectangle
 """
 
 
-def run_hot_zone_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the hot zones as one headerless CSV file, rectangle quoted, in text order."""
-    write_rows(hot_zone_analysis(spark, data_dir), out_dir, order_by=["rectangle"])
-
-
 def hot_zones_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct valid zone text with its pickup count, zero included."""
     return zones.zone_counts_all(

@@ -93,14 +93,18 @@ def write_rows(
 
     With ``order_by`` the rows go to one file in that order (the sort runs in one
     task, so use it for reports, not bulk data).  Fields holding commas, such as
-    rectangle text, are quoted.
+    rectangle text, are quoted; blanks around values are kept.
     """
     out = df
     if order_by:
         out = out.repartition(1).sortWithinPartitions(*order_by)
     if drop:
         out = out.drop(*drop)
-    out.write.mode("overwrite").csv(path, header=False)
+    # Spark's CSV writer trims blanks around values by default; texts such as padded
+    # rectangles must be written as they are.
+    out.write.mode("overwrite").csv(
+        path, header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
 
 
 def write_count_reports(spark: SparkSession, counts: DataFrame, prefix: str,
@@ -135,3 +139,17 @@ def write_count_reports(spark: SparkSession, counts: DataFrame, prefix: str,
     tasks = [row["task_id"] for row in counts.select("task_id").collect()]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(write_one, tasks))
+
+
+def write_report(df: DataFrame, path: str, schema: str, order_by: Sequence[str],
+                 drop: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as one ordered headerless CSV file and return the file's rows.
+
+    The returned DataFrame reads the written file with ``schema``, so callers get
+    exactly what was delivered, in file order, without computing the result twice.
+    """
+    write_rows(df, path, order_by=order_by, drop=drop)
+    return df.sparkSession.read.csv(
+        path, schema=schema, header=False,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )

@@ -73,3 +73,21 @@ def test_count_reports_hold_name_then_count(spark, tmp_path):
     csv_io.write_count_reports(spark, counts, prefix)
     assert _read_single_csv(prefix + "0") == [["rangequery"], ["4"]]
     assert _read_single_csv(prefix + "3") == [["knnquery"], ["null"]]
+
+
+def test_hot_zone_and_hot_cell_reports_are_written_in_order(spark, small_dir, tmp_path):
+    from geospot.plans import hotcells, zones
+
+    out = str(tmp_path / "zones")
+    returned = [tuple(r) for r in zones.hot_zone_analysis(spark, small_dir, out_dir=out).collect()]
+    written = _read_single_csv(out)
+    assert [(t, int(n)) for t, n in written] == returned
+    texts = [t for t, _ in written]
+    assert texts == sorted(texts, key=lambda t: t.encode())
+    raw = open(glob.glob(os.path.join(out, "part-*.csv"))[0]).read()
+    assert raw.startswith('"')  # rectangle text holds commas, so it is quoted
+
+    out = str(tmp_path / "cells")
+    cells = [tuple(r) for r in hotcells.hot_cell_analysis(spark, small_dir, out_dir=out).collect()]
+    assert [tuple(int(v) for v in row) for row in _read_single_csv(out)] == cells
+    assert len(cells) == 50
