@@ -142,9 +142,9 @@ def hot_cell_analysis(spark: SparkSession, data_dir: str, k: int = 50,
     folder under ``spark.checkpoint.dir``, overwritten) and returns the written rows.
     """
     out_dir = out_dir or job_dir(spark, "hot_cell_analysis", table_path(data_dir, "taxi_trips"))
-    ranked = hc.rank_top_cells(_hot_cells(trip_cells(spark, data_dir), DEFAULT_GRID, k))
-    return write_report(ranked.select("x", "y", "z", "rank"), out_dir,
-                        "x BIGINT, y BIGINT, z BIGINT", ["rank"], drop=["rank"])
+    top = _hot_cells(trip_cells(spark, data_dir), DEFAULT_GRID, k).select("x", "y", "z", "g_score")
+    return write_report(top, out_dir, "x BIGINT, y BIGINT, z BIGINT", hc.score_order(),
+                        drop=["g_score"])
 
 
 HOT_CELL_ANALYSIS_SQL = f"""

@@ -86,7 +86,7 @@ def read_trips(
 def write_rows(
     df: DataFrame,
     path: str,
-    order_by: Sequence[str] | None = None,
+    order_by: Sequence[str | Column] | None = None,
     drop: Sequence[str] = (),
 ) -> None:
     """Overwrite ``path`` with headerless CSV.
@@ -141,7 +141,7 @@ def write_count_reports(spark: SparkSession, counts: DataFrame, prefix: str,
         list(pool.map(write_one, tasks))
 
 
-def write_report(df: DataFrame, path: str, schema: str, order_by: Sequence[str],
+def write_report(df: DataFrame, path: str, schema: str, order_by: Sequence[str | Column],
                  drop: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as one ordered headerless CSV file and return the file's rows.
 
