@@ -331,9 +331,14 @@ def salt_hot_keys(
         .select(*keys, F.lit(True).alias("_hot"))
     )
     hot = F.broadcast(hot)
+    # The salt is a hash of the row, not a random draw: a task re-run after a lost
+    # executor assigns every row the same salt again.  Exact copies of one row share
+    # a salt; distinct rows at a hot key spread over all of them.
+    row_hash = F.xxhash64(*[F.col(c) for c in single.columns])
     salted_single = single.join(hot, keys, "left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.floor(F.rand() * salt_buckets).cast("int")).otherwise(F.lit(0)),
+        F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salt_buckets)).cast("int"))
+        .otherwise(F.lit(0)),
     ).drop("_hot")
     salted_multi = multi.join(hot, keys, "left").withColumn(
         "_salt",
