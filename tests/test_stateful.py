@@ -67,3 +67,34 @@ def test_upsert_resumes_and_is_idempotent(spark, small_dir, tmp_path):
     assert canon(again.select(*cols).collect()) == canon(expected)
     applied = spark.read.parquet(f"{target}/applied").collect()
     assert sorted(r["delivery"] for r in applied) == files
+
+
+def test_window_counts_drop_requests_past_the_lateness_limit(spark, tmp_path):
+    # Made-up requests in three deliveries; the third holds one very late request.
+    zone_rows = spark.createDataFrame([(1, "0,0,1,1"), (2, "0.5,0.5,2,2")],
+                                      "zone_id BIGINT, rectangle STRING")
+    deliveries = [
+        [(1, 1, "2009-01-01 10:05:00", "0.7,0.7"), (2, 1, "2009-01-01 10:50:00", "0.2,0.2"),
+         (3, 2, "2009-01-01 12:10:00", "1.5,1.5"), (4, 2, "2009-01-01 12:20:00", "bad")],
+        [(6, 3, "2009-01-01 11:40:00", "0.7,0.7")],
+        [(5, 3, "2009-01-01 08:30:00", "0.7,0.7"), (7, 4, "2009-01-01 12:30:00", "0.2,0.2")],
+    ]
+    schema = "request_id BIGINT, customer_id BIGINT, requested_at STRING, point STRING"
+    src = str(tmp_path / "in")
+    for i, rows in enumerate(deliveries):
+        (spark.createDataFrame(rows, schema)
+         .withColumn("requested_at", F.col("requested_at").cast("timestamp_ntz"))
+         .withColumn("received_at", F.col("requested_at"))
+         .withColumn("channel", F.lit("ios"))
+         .select(*RIDE_REQUESTS_SCHEMA.fieldNames())
+         .coalesce(1).write.parquet(f"{src}/delivery={i}"))
+    stream = spark.readStream.schema(RIDE_REQUESTS_SCHEMA).option(
+        "maxFilesPerTrigger", 1).parquet(src).drop("delivery")
+    jobs.start_request_window_counts(stream, zone_rows, str(tmp_path / "sink"),
+                                     str(tmp_path / "ck"), lateness="1 hour").awaitTermination()
+    got = {(r["zone_id"], r["window_start"].hour): r["n_requests"]
+           for r in jobs.read_request_window_counts(spark, str(tmp_path / "sink")).collect()}
+    # After the first delivery the watermark is 12:10 - 1 hour = 11:10 (the bad point
+    # never counts).  The 08:30 request arrives two micro-batches later and is
+    # dropped; 11:40 and 12:30 are counted (0.7,0.7 lies in both zones).
+    assert got == {(1, 10): 2, (2, 10): 1, (2, 12): 1, (1, 11): 1, (2, 11): 1, (1, 12): 1}
