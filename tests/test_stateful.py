@@ -46,7 +46,7 @@ def test_dedup_stream_drops_late_copies_across_restart(spark, small_dir, tmp_pat
         stream = spark.readStream.schema(RIDE_REQUESTS_SCHEMA).parquet(src).drop("delivery")
         jobs.start_dedup(stream, ["request_id"], str(tmp_path / "sink"),
                          str(tmp_path / "ck")).awaitTermination()
-    out = jobs.read_parquet_sink(spark, str(tmp_path / "sink"))
+    out = jobs.read_parquet_sink(spark, str(tmp_path / "sink"), RIDE_REQUESTS_SCHEMA)
     assert out.count() == out.select("request_id").distinct().count()
     assert out.count() == raw.select("request_id").distinct().count()
 
