@@ -7,8 +7,6 @@ import glob
 import os
 
 import pytest
-from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
 from geospot.sources import csv_io
 
