@@ -15,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospot.operators.hotcells import CELL, _offsets
+from geospot.operators.hotcells import CELL, block_offsets
 
 
 def touching_edges(cells: DataFrame, id_col: str) -> DataFrame:
     """``src, dst`` for every ordered pair of touching cells, each cell with itself."""
-    shifted = cells.select(F.col(id_col).alias("src"), *CELL, _offsets().alias("o")).select(
+    shifted = cells.select(F.col(id_col).alias("src"), *CELL, block_offsets().alias("o")).select(
         "src",
         (F.col("x") + F.col("o.dx")).alias("x"),
         (F.col("y") + F.col("o.dy")).alias("y"),

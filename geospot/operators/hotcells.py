@@ -17,8 +17,8 @@ The pipeline:
    driver round trip.
 6. ``rank_cells`` and ``hot_cells`` order by score, ties by ``x, y, z``, null last.
 
-Every function takes ``group_cols`` (for example a month) to run independent
-analyses side by side in the same jobs.
+The cube, moment, neighbourhood and score functions take ``group_cols`` (for
+example a month) to run independent analyses side by side in the same jobs.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ _OFFSETS_SQL = "array(" + ", ".join(
 ) + ")"
 
 
-def _offsets() -> Column:
+def block_offsets() -> Column:
+    """Generator of the 27 ``(dx, dy, dz)`` offsets of a 3 x 3 x 3 block."""
     return F.explode(F.expr(_OFFSETS_SQL))
 
 
@@ -113,7 +114,7 @@ def grid_moments(
 
 def _block_contributions(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Each occupied cell's count sent to the 27 cells of its block."""
-    return counts.select(*group_cols, *CELL, "n", _offsets().alias("o")).select(
+    return counts.select(*group_cols, *CELL, "n", block_offsets().alias("o")).select(
         *group_cols,
         (F.col("x") + F.col("o.dx")).alias("x"),
         (F.col("y") + F.col("o.dy")).alias("y"),
@@ -170,7 +171,7 @@ def cell_neighbors(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
     neighbour's count); each cell pairs with itself.  An equi-join on the 27 shifted
     keys, never a theta join.
     """
-    pairs = counts.select(*group_cols, *CELL, _offsets().alias("o")).select(
+    pairs = counts.select(*group_cols, *CELL, block_offsets().alias("o")).select(
         *group_cols,
         *CELL,
         (F.col("x") + F.col("o.dx")).alias("nx"),
