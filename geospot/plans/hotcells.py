@@ -288,7 +288,11 @@ SELECT x, y, z, g_score FROM scored ORDER BY g_score DESC NULLS LAST, x, y, z LI
 
 def hot_cells_latest_trips(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Hot cells over the current trip state: repeats and superseded re-sends removed."""
-    current = latest_by_key(read_table(spark, data_dir, "taxi_trips"), "trip_id", "loaded_at")
+    # Only the pickup fields travel through the shuffle, not whole trip rows.
+    trips = read_table(spark, data_dir, "taxi_trips").select(
+        "trip_id", "loaded_at", "pickup_point", "pickup_time"
+    )
+    current = latest_by_key(trips, "trip_id", "loaded_at")
     pickups = loaders.parse_taxi_trips(current, reasons=False).where(F.col("point_ok") & F.col("time_ok"))
     cells = hc.assign_cells(pickups, DEFAULT_GRID)
     return _hot_cells(cells, DEFAULT_GRID, k).select("x", "y", "z")

@@ -87,7 +87,7 @@ TRIP_COLUMNS_KEPT = [
 
 def trip_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trip_id: its latest load, exact repeats collapsed, nothing parsed."""
-    trips = read_table(spark, data_dir, "taxi_trips")
+    trips = read_table(spark, data_dir, "taxi_trips").select(*TRIP_COLUMNS_KEPT)
     return versions.latest_by_key(trips, "trip_id", "loaded_at").select(*TRIP_COLUMNS_KEPT)
 
 
