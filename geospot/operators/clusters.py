@@ -1,11 +1,12 @@
 """Connected groups of touching grid cells.
 
 Two cells touch when they differ by at most one step on every axis.  Components are
-found by label propagation: every cell starts with its own id as label and
-repeatedly takes the smallest label among the cells it touches (itself included)
-until no label changes, which takes as many rounds as the longest shortest path in a
-component.  Each round is two small joins and an aggregation; the labels are
-checkpointed every round, so lineage stays short however many rounds it takes.
+found by label propagation: every cell starts with its own id as label; each round it
+takes the smallest label among the cells it touches (itself included) and then the
+label of that label (pointer jumping), until no label changes.  The jump makes long
+chains collapse in about log(length) rounds instead of length rounds.  Each round is
+a few small joins and an aggregation; the labels are checkpointed every round, so
+lineage stays short however many rounds it takes.
 Edges come from an equi-join on the 27 shifted cell keys, never from comparing all
 pairs.
 """
@@ -39,10 +40,17 @@ def touching_clusters(cells: DataFrame, id_col: str = "rank", max_rounds: int =
     edges = touching_edges(cells, id_col).checkpoint()
     labels = cells.select(F.col(id_col).alias("node"), F.col(id_col).alias("label")).checkpoint()
     for _ in range(max_rounds):
-        proposed = (
+        neighbour_min = (
             edges.join(labels, edges["src"] == labels["node"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("label"))
+        )
+        # Pointer jump: a cell's label is a cell of the same component, so that
+        # cell's label is a valid (and often smaller) label too.
+        via = neighbour_min.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
+        proposed = (
+            neighbour_min.join(via, neighbour_min["label"] == via["via"], "left")
+            .select("node", F.least("label", F.coalesce("via_label", "label")).alias("label"))
             .checkpoint()
         )
         changed = (
