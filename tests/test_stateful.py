@@ -98,3 +98,33 @@ def test_window_counts_drop_requests_past_the_lateness_limit(spark, tmp_path):
     # never counts).  The 08:30 request arrives two micro-batches later and is
     # dropped; 11:40 and 12:30 are counted (0.7,0.7 lies in both zones).
     assert got == {(1, 10): 2, (2, 10): 1, (2, 12): 1, (1, 11): 1, (2, 11): 1, (1, 12): 1}
+
+
+def test_request_tagging_stream_is_exactly_once_across_restart(spark, small_dir, tmp_path):
+    from geospot.operators import zones as zone_ops
+    from geospot.operators.spatial_joins import range_join
+    from geospot.sources import loaders
+
+    raw = read_table(spark, small_dir, "ride_requests").withColumn(
+        "week", F.date_format(F.date_trunc("week", "received_at"), "yyyyMMdd"))
+    weeks = sorted(r[0] for r in raw.select("week").distinct().collect())
+    zone_rows = read_table(spark, small_dir, "taxi_zones")
+    src = str(tmp_path / "in")
+    for part in (weeks[: len(weeks) // 2], weeks[len(weeks) // 2:]):
+        _stage(raw, src, "week", part)
+        stream = spark.readStream.schema(RIDE_REQUESTS_SCHEMA).parquet(src).drop(
+            "delivery", "week")
+        jobs.start_requests_in_zones(stream, zone_rows, str(tmp_path / "sink"),
+                                     str(tmp_path / "ck")).awaitTermination()
+    # A third start with nothing new must not write anything again.
+    stream = spark.readStream.schema(RIDE_REQUESTS_SCHEMA).parquet(src).drop("delivery", "week")
+    jobs.start_requests_in_zones(stream, zone_rows, str(tmp_path / "sink"),
+                                 str(tmp_path / "ck")).awaitTermination()
+    got = jobs.read_requests_in_zones(spark, str(tmp_path / "sink")).collect()
+    points = loaders.parse_ride_requests(read_table(spark, small_dir, "ride_requests"),
+                                         reasons=False).where("point_ok")
+    rects = zone_ops.valid_rectangles(zone_rows).select("zone_id", "xmin", "ymin", "xmax", "ymax")
+    expected = range_join(rects, points.select("request_id", "customer_id", "requested_at",
+                                               "lon", "lat")).select(
+        "request_id", "customer_id", "requested_at", "zone_id").collect()
+    assert canon(got) == canon(expected)
