@@ -168,9 +168,11 @@ def approx_hot_zone_counts(
     texts = zones.zone_texts(_zones(spark, data_dir))
     n_texts = texts.count()
     p = sample_fraction_for(min_count, rel_error, failure, n_texts)
-    pts = _pickup_points(spark, data_dir)
+    trips = read_table(spark, data_dir, "taxi_trips")
     if p < 1.0:
-        pts = pts.sample(withReplacement=False, fraction=p, seed=seed)
+        # Sample raw rows before parsing, so the parsing work shrinks with the rate.
+        trips = trips.sample(withReplacement=False, fraction=p, seed=seed)
+    pts = loaders.with_point(trips, "pickup_point").where(F.col("point_ok"))
     counts = zones.count_points_in(texts, pts, ["rectangle"], (), F.col("copies"))
     return counts.select("rectangle", (F.col("n_points") / F.lit(p)).alias("est_points"))
 

@@ -29,7 +29,8 @@ def test_approx_queries_within_bounds(spark, data_root):
         positions = [i for i, v in enumerate(counts) if v == row["n_q"]]
         assert any(abs(p - row["q"] * m) <= 0.01 * m + 1 for p in positions)
 
-    approx_zones = {r[0]: r[1] for r in zones.approx_hot_zone_counts(spark, data_dir).collect()}
+    approx_zones = {r[0]: r[1] for r in
+                    zones.approx_hot_zone_counts(spark, data_dir, seed=7).collect()}
     exact_zones = {r[0]: r[1] for r in zones.hot_zone_analysis(spark, data_dir).collect()}
     assert set(approx_zones) <= set(exact_zones)
     for text, n in exact_zones.items():
