@@ -242,6 +242,53 @@ FROM scored QUALIFY rank <= 50
 """
 
 
+def hot_cells_per_month_standard(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Per calendar month, the ``k`` hottest in-grid cells by the published Gi*.
+
+    Each month is analysed alone on the default grid (moments over that month's
+    cells); ``month, rank, x, y, z, g_score``, ties by x, y, z, null scores last.
+    """
+    cells = trip_cells(spark, data_dir).withColumn(
+        "month", F.date_format("pickup_ts", "yyyy-MM")
+    )
+    counts = hc.cell_counts(cells, DEFAULT_GRID, ["month"])
+    scored = hc.standard_scores(counts, DEFAULT_GRID, ["month"])
+    return hc.top_cells_per_group(scored, ["month"], k).select(
+        "month", F.col("rank").cast("int").alias("rank"), "x", "y", "z", "g_score"
+    )
+
+
+HOT_CELLS_PER_MONTH_STANDARD_SQL = f"""
+WITH {TRIPS_PARSED},
+months AS (SELECT *, strftime(pickup_ts, '%Y-%m') AS month FROM trips_parsed),
+{trip_cube_sql(source="months", extra="month")}, {project_scores_sql(N_DEFAULT, extra="month")},
+targets AS (
+  SELECT DISTINCT month, x + dx AS x, y + dy AS y, z + dz AS z
+  FROM cube, range(-1, 2) t1(dx), range(-1, 2) t2(dy), range(-1, 2) t3(dz)
+),
+bs AS (
+  SELECT g.month, g.x, g.y, g.z,
+         CAST((least(g.x + 1, -7370) - greatest(g.x - 1, -7450) + 1)
+            * (least(g.y + 1, 4090) - greatest(g.y - 1, 4050) + 1)
+            * (least(g.z + 1, 31) - greatest(g.z - 1, 1) + 1) AS BIGINT) AS w,
+         CAST(sum(b.n) AS BIGINT) AS sigma
+  FROM targets g JOIN cube b
+    ON b.month = g.month AND abs(b.x - g.x) <= 1 AND abs(b.y - g.y) <= 1 AND abs(b.z - g.z) <= 1
+  WHERE g.x BETWEEN -7450 AND -7370 AND g.y BETWEEN 4050 AND 4090 AND g.z BETWEEN 1 AND 31
+  GROUP BY ALL
+),
+std AS (
+  SELECT bs.month, bs.x, bs.y, bs.z, CASE WHEN m.stddev = 0 THEN NULL ELSE
+     (CAST(sigma AS DOUBLE) - m.mean * w) / (m.stddev * sqrt((m.n_cells * w - w * w) / (m.n_cells - 1)))
+   END AS g_score
+  FROM bs JOIN moments m ON m.month = bs.month
+)
+SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY g_score DESC NULLS LAST, x, y, z) AS INT) AS rank,
+       x, y, z, g_score
+FROM std QUALIFY rank <= 50
+"""
+
+
 def hot_cell_scores_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occupied cell of each calendar month with its count, neighbourhood figures
     and the project's score, each month analysed alone on the default grid."""
