@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geospot.functions.timeparse import parse_pickup_time
 from geospot.grid import DAY_OF_YEAR_GRID, DEFAULT_GRID, FINE_GRID, Grid
 from geospot.operators import approx, clusters, demand
 from geospot.operators import hotcells as hc
@@ -289,6 +290,29 @@ FROM std QUALIFY rank <= 50
 """
 
 
+def dropoff_hot_cells(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` hottest (lon, lat, day) cells of taxi drop-offs by the project's score.
+
+    The same analysis as ``hot_cell_analysis`` on the other end of each trip: rows
+    whose drop-off point and drop-off time are valid by the pickup rules.
+    """
+    trips = read_table(spark, data_dir, "taxi_trips").select("dropoff_point", "dropoff_time")
+    parsed = loaders.parse_once(
+        loaders.with_point(trips, "dropoff_point"),
+        {"dropoff_ts": parse_pickup_time(F.col("dropoff_time"))},
+    )
+    valid = parsed.where(F.col("point_ok") & F.col("dropoff_ts").isNotNull())
+    cells = hc.assign_cells(valid, DEFAULT_GRID, ts="dropoff_ts")
+    return _hot_cells(cells, DEFAULT_GRID, k).select("x", "y", "z")
+
+
+DROPOFF_HOT_CELLS_SQL = f"""
+WITH {TRIPS_PARSED.replace("pickup_point", "dropoff_point").replace("pickup_time", "dropoff_time")},
+{trip_cube_sql()}, {project_scores_sql(N_DEFAULT)}
+SELECT x, y, z FROM scored ORDER BY g_score DESC NULLS LAST, x, y, z LIMIT 50
+"""
+
+
 def hot_cell_scores_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occupied cell of each calendar month with its count, neighbourhood figures
     and the project's score, each month analysed alone on the default grid."""
