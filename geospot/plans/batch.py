@@ -164,7 +164,7 @@ def spatial_task_batch(
     spark: SparkSession,
     data_dir: str,
     report_prefix: str | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """``task_id, query, n_rows, status`` for every request of ``task_requests``.
 
