@@ -38,7 +38,11 @@ def number_fields(text: Column, count: int, strip_parens: bool) -> list[Column]:
 
 
 def parse_point(text: Column | str) -> Column:
-    """Struct ``(lon, lat, ok)`` parsed from point text; lon and lat are null unless ok."""
+    """Struct ``(lon, lat, ok)`` parsed from point text; lon and lat are null unless ok.
+
+    Fine in a projection.  To filter on the parsed values, parse through
+    ``geospot.sources.loaders.with_point``, which computes them once per row.
+    """
     text = F.col(text) if isinstance(text, str) else text
     lon, lat = number_fields(text, 2, strip_parens=True)
     ok = is_finite(lon) & is_finite(lat)
@@ -64,7 +68,11 @@ def point_reason(text: Column | str) -> Column:
 
 
 def parse_rectangle(text: Column | str) -> Column:
-    """Struct ``(xmin, ymin, xmax, ymax, ok)`` from rectangle text with any corner order."""
+    """Struct ``(xmin, ymin, xmax, ymax, ok)`` from rectangle text with any corner order.
+
+    Fine in a projection; to filter on the bounds use
+    ``geospot.sources.loaders.with_rectangle``, which parses once per row.
+    """
     text = F.col(text) if isinstance(text, str) else text
     x1, y1, x2, y2 = number_fields(text, 4, strip_parens=False)
     ok = is_finite(x1) & is_finite(y1) & is_finite(x2) & is_finite(y2)
