@@ -57,8 +57,9 @@ def hot_zone_analysis(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or job_dir(spark, "hot_zone_analysis", table_path(data_dir, "taxi_trips"),
                                  table_path(data_dir, "taxi_zones"))
-    return write_report(hot_zone_counts(spark, data_dir), out_dir,
-                        "rectangle STRING, n_points BIGINT", ["rectangle"])
+    # The single output file is sorted by the writer; no global sort before it.
+    counts = zones.zone_counts(_zones(spark, data_dir), _pickup_points(spark, data_dir))
+    return write_report(counts, out_dir, "rectangle STRING, n_points BIGINT", ["rectangle"])
 
 
 HOT_ZONE_ANALYSIS_SQL = f"""{_ZONE_PAIRS}
