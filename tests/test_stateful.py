@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from geospot.plans import hotcells, trips, zones
-from geospot.sources.tables import RIDE_REQUESTS_SCHEMA, TAXI_TRIPS_SCHEMA, read_table
+from geospot.sources.tables import RIDE_REQUESTS_SCHEMA, read_table
 from geospot.streaming import jobs
 from tests.conftest import canon
 
@@ -23,8 +23,7 @@ def test_zone_and_cell_streams_survive_restart(spark, small_dir, tmp_path):
     src = str(tmp_path / "in")
     for part in (files[:2], files[2:]):
         _stage(raw, src, "source_file", part)
-        stream = spark.readStream.schema(TAXI_TRIPS_SCHEMA).option(
-            "maxFilesPerTrigger", 1).parquet(src).drop("delivery")
+        stream = jobs.table_stream(spark, src, "taxi_trips", files_per_batch=1)
         jobs.start_hot_zone_counts(stream, zone_rows, str(tmp_path / "zs"),
                                    str(tmp_path / "zc")).awaitTermination()
         jobs.start_cell_counts(stream, str(tmp_path / "cs"),
