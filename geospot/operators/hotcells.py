@@ -221,8 +221,11 @@ def standard_scores(
     counts: DataFrame, grid: Grid = DEFAULT_GRID, group_cols: Sequence[str] = ()
 ) -> DataFrame:
     """In-grid cells near an occupied cell with the published Gi* ``g_score``."""
-    moments = grid_moments(counts, grid, group_cols)
     sums = block_sums(counts, grid, group_cols)
+    # Every occupied cell is among the block-sum rows with its own count, and the
+    # other rows count 0, so the moments come from the same rows and share their
+    # shuffle with the scores instead of scanning the input a second time.
+    moments = grid_moments(sums.select(*group_cols, "n"), grid, group_cols)
     df, mean, stddev, n_cells = _with_moments(sums, moments, group_cols, grid)
     return df.withColumn(
         "g_score",
