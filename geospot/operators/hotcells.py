@@ -168,21 +168,28 @@ def cell_neighbors(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
     """Ordered pairs of occupied cells at most one step apart on every axis.
 
     Columns ``x, y, z`` (the cell), ``nx, ny, nz`` (the neighbour) and ``n`` (the
-    neighbour's count); each cell pairs with itself.  An equi-join on the 27 shifted
-    keys, never a theta join.
+    neighbour's count); each cell pairs with itself.  No join: every occupied cell
+    sends itself to the 27 cells of its block, one aggregation per receiving cell
+    gathers the senders (never more than 27), and occupied receivers emit one row
+    per sender.
     """
-    pairs = counts.select(*group_cols, *CELL, block_offsets().alias("o")).select(
+    sent = counts.select(*group_cols, *CELL, "n", block_offsets().alias("o")).select(
         *group_cols,
-        *CELL,
-        (F.col("x") + F.col("o.dx")).alias("nx"),
-        (F.col("y") + F.col("o.dy")).alias("ny"),
-        (F.col("z") + F.col("o.dz")).alias("nz"),
+        (F.col("x") + F.col("o.dx")).alias("x"),
+        (F.col("y") + F.col("o.dy")).alias("y"),
+        (F.col("z") + F.col("o.dz")).alias("z"),
+        F.struct(F.col("x").alias("nx"), F.col("y").alias("ny"), F.col("z").alias("nz"),
+                 "n").alias("sender"),
+        ((F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dz") == 0)).alias("is_self"),
     )
-    target = counts.select(
-        *group_cols, F.col("x").alias("nx"), F.col("y").alias("ny"), F.col("z").alias("nz"), "n"
+    received = sent.groupBy(*group_cols, *CELL).agg(
+        F.max(F.col("is_self").cast("int")).alias("occupied"),
+        F.collect_list("sender").alias("senders"),
     )
-    return pairs.join(target, [*group_cols, "nx", "ny", "nz"], "inner").select(
-        *group_cols, *CELL, "nx", "ny", "nz", "n"
+    return (
+        received.where(F.col("occupied") == 1)
+        .select(*group_cols, *CELL, F.explode("senders").alias("s"))
+        .select(*group_cols, *CELL, "s.nx", "s.ny", "s.nz", "s.n")
     )
 
 
