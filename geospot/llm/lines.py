@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -115,21 +115,14 @@ def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame, shar
         update, "shard int, filter binary")
 
 
-def shard_of(shards: int) -> F.Column:
+def shard_of(shards: int) -> Column:
     """The unsigned remainder of ``key_b``, which the tasks compute alike."""
     high = F.shiftrightunsigned("key_b", 1) % shards
     return ((high * 2 + F.col("key_b").bitwiseAND(1)) % shards).cast("int")
 
 
-def drop_shared_lines(documents: DataFrame, least: int = 5, shortest: int = 40) -> DataFrame:
-    """Documents without the lines that at least ``least`` of them share.
-
-    Lines are compared without white space around them and with A-Z in lower case; a line
-    counts from ``shortest`` characters on.  The document with the largest ``doc_id``
-    keeps a shared line.  Returns ``doc_id``, ``text`` (what is left), ``n_lines`` (before)
-    and ``n_dropped``, one row for each input row.  A null or empty text is one empty
-    line.  Rows of one ``doc_id`` are one document; rows without one are left as they are.
-    """
+def lines_to_drop(documents: DataFrame, least: int = 5, shortest: int = 40) -> DataFrame:
+    """``doc_id, dropped``: keys of the shared lines that a larger ``doc_id`` holds, too."""
     shared = stored(shared_lines(references(documents, shortest), least), "shared-lines")
     shards = 1 + shared.count() // KEYS_PER_SHARD
     filters = stored(build_filters(shared, shards), "line-filters")
@@ -138,28 +131,38 @@ def drop_shared_lines(documents: DataFrame, least: int = 5, shortest: int = 40)
         some = filters.where(F.col("shard").between(first, first + SHARDS_PER_PASS - 1)).collect()
         found = references(documents, shortest, {row["shard"]: bytes(row["filter"]) for row in some}, shards)
         hits = found if hits is None else hits.union(found)
-    to_drop = (
+    return (
         hits.join(shared, KEY).where(F.col("doc_id") < F.col("last_id"))
         .groupBy("doc_id").agg(F.collect_set(F.struct(*KEY)).alias("dropped"))
     )
 
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, counts = [], []
-            for text, dropped in zip(batch["text"].to_pylist(), batch["dropped"].to_pylist()):
-                lines = (text or "").split("\n")
-                kept = lines
-                if dropped:
-                    gone = {np.array([key["key_a"], key["key_b"]], np.int64).tobytes() for key in dropped}
-                    kept = [line for line, key in zip(lines, line_keys(text, shortest)) if key not in gone]
-                texts.append("\n".join(kept))
-                counts.append((len(lines), len(lines) - len(kept)))
-            n_lines, n_dropped = np.array(counts, np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(texts, pa.string()), pa.array(n_lines), pa.array(n_dropped)],
-                ["doc_id", "text", "n_lines", "n_dropped"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").join(to_drop, "doc_id", "left").select(
-        "doc_id", "text", "dropped").mapInArrow(
-        rewrite, f"doc_id {kind}, text string, n_lines bigint, n_dropped bigint")
+def remaining(text: Column, dropped: Column, shortest: int = 40) -> Column:
+    """``text`` without its dropped lines, ``n_lines`` before and ``n_dropped``, as a struct."""
+
+    @F.pandas_udf("text string, n_lines bigint, n_dropped bigint")
+    def rest(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, gone in zip(texts, dropped):
+            lines = kept = (text or "").split("\n")
+            if gone is not None:
+                keys = {np.array([key["key_a"], key["key_b"]], np.int64).tobytes() for key in gone}
+                kept = [line for line, key in zip(lines, line_keys(text, shortest)) if key not in keys]
+            out.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
+        return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
+
+    return rest(text, dropped)
+
+
+def drop_shared_lines(documents: DataFrame, least: int = 5, shortest: int = 40) -> DataFrame:
+    """Documents without the lines that at least ``least`` of them share.
+
+    Lines are compared without white space around them and with A-Z in lower case; a line
+    counts from ``shortest`` characters on.  The document with the largest ``doc_id``
+    keeps a shared line.  Returns ``doc_id``, ``text`` (what is left), ``n_lines`` (before)
+    and ``n_dropped``, one row for each input row.  A null or empty text is one empty
+    line.  Rows of one ``doc_id`` are one document; rows without one are left as they are.
+    """
+    found = documents.select("doc_id", "text").join(lines_to_drop(documents, least, shortest), "doc_id", "left")
+    return found.select("doc_id", remaining(F.col("text"), F.col("dropped"), shortest).alias("rest")).select(
+        "doc_id", "rest.*")

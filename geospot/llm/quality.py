@@ -13,8 +13,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from geospot.llm.labelled import labelled_sample
 from geospot.llm.words import run_ids, word_ids
@@ -105,14 +107,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000)
     return fit([found[k].values.to_numpy() for k in range(len(found))], rows["label"].to_numpy())
 
 
-def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id, score`` for each input row; null and empty texts get the score of no features."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def quality_score(text: Column, model: QualityModel) -> Column:
+    """The chance that a text is good; null and empty texts get that of no features."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.score(text.as_py()) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.float64())], ["doc_id", "score"])
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(text) for text in texts], dtype=float)
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+    return score(text)

@@ -16,6 +16,7 @@ from geospot.llm import (
     minhash,
     pieces,
     quality,
+    repeats,
     token_counts,
     toxicity,
 )
@@ -35,6 +36,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicates(table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every text without passages of 35 words that occur again."""
+    return repeats.drop_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of the benchmark."""
     return decontaminate.flag_contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
@@ -46,6 +53,7 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(scores: DataFrame, threshold: float) -> DataFrame:
+    """Scores with the decision at a threshold, and whether the id's label was held out."""
     return scores.select("doc_id", labelled.held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
@@ -54,7 +62,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every text is of good quality; a third of the ids is held out from the labels."""
     documents, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     model = quality.fit_quality(documents, labels.where(~labelled.held_out(F.col("doc_id"))))
-    return _judged(quality.score_quality(documents, model), 0.5)
+    return _judged(documents.select("doc_id", quality.quality_score(F.col("text"), model).alias("score")), 0.5)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
