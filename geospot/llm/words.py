@@ -50,6 +50,14 @@ def run_ids(ids: np.ndarray, length: int) -> np.ndarray:
     return scramble(runs + np.uint64(length))
 
 
+def span_ids(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One id for each run of ids from a start on, as ``run_ids`` gives for its length."""
+    sums = np.zeros(len(ids) + 1, np.uint64)
+    np.cumsum(ids * powers(BASE, len(ids)), dtype=np.uint64, out=sums[1:])
+    runs = (sums[starts + lengths] - sums[starts]) * powers(INVERSE, len(ids) + 1)[starts]
+    return scramble(runs + lengths.astype(np.uint64))
+
+
 def shingles(text: str | None, size: int = 3) -> np.ndarray:
     """Sorted distinct ids of the lower-cased text's runs of ``size`` words.
 
