@@ -3,8 +3,8 @@
 The best segmentation of a text is the one with the highest sum of piece scores.  An
 Aho-Corasick automaton over the pieces reads the text once; at each position its output
 links give every piece that ends there, and each relaxes the best score so far.  No
-piece holds a space after another character or a newline, so a text is cut there first
-and repeated words are looked up.  Characters outside the vocabulary become byte pieces,
+piece holds a newline, a space after another character or a full stop after a letter, so
+a text is cut there first and repeated words are looked up.  Characters outside the vocabulary become byte pieces,
 so decoding gives back every text exactly.
 """
 
@@ -22,8 +22,11 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-#: Leading spaces with the word after them, a word at a line's start, or a newline.
-CHUNKS = regex.compile(r" +[^ \n]*|[^ \n]+|\n")
+#: Marks that no piece holds right after a letter.
+MARKS = ",.!?;:"
+#: Leading spaces with the letters before a mark or else with all up to the next space, the
+#: same without spaces, or a newline.
+CHUNKS = regex.compile(rf" *\p{{L}}++(?=[{MARKS}])| +[^ \n]*|[^ \n]+|\n")
 #: Distinct chunks that a Python worker remembers before it starts afresh.
 REMEMBERED = 600_000
 SPACE = "▁"
@@ -54,8 +57,8 @@ def load_vocabulary(path: str) -> Vocabulary:
             byte_ids[int(piece[1:-1], 16)] = i
         elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
             piece = piece.replace(SPACE, " ")
-            if "\n" in piece or " " in piece.lstrip(" "):
-                raise ValueError(f"pieces that span words are not supported: {piece!r}")
+            if "\n" in piece or " " in piece.lstrip(" ") or regex.search(rf"\p{{L}}[{MARKS}]", piece):
+                raise ValueError(f"pieces that span words or marks are not supported: {piece!r}")
             ids[piece], scores[piece] = i, model.get_score(i)
     if -1 in byte_ids:
         raise ValueError("the vocabulary has no byte pieces")

@@ -25,7 +25,7 @@ class PrefixCounter(dict):
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.scores = vocabulary.scores
         self.automaton = piece_automaton({piece: piece for piece in vocabulary.ids})
-        self.apart = lru_cache(1 << 18)(self._apart)
+        self.apart = lru_cache(1 << 19)(self._apart)
 
     def merged(self, text: str) -> list[str]:
         """Tokens of a short text: join the best pair, the first of equals, until none is left."""
