@@ -130,10 +130,12 @@ def rare_shingle_pairs(texts: DataFrame, percent: int) -> DataFrame:
         F.count(F.lit(1)).alias("df"), F.min("component").alias("c1"), F.max("component").alias("c2")).where("df > 1")
     # A set's shingles that no other set has come first; they need no rows.
     within = Window.partitionBy("node")
+    by_rarity = within.orderBy("df", "shingle")
     ranked = found.join(shared, "shingle").select(
         "node", "component", "n", "shingle", (F.col("c1") < F.col("c2")).alias("across"),
         (F.col("n") - F.count(F.lit(1)).over(within)
-         + F.row_number().over(within.orderBy("df", "shingle"))).alias("place"))
+         + F.row_number().over(by_rarity)).alias("place"),
+        F.collect_list("shingle").over(by_rarity.rowsBetween(-16, -1)).alias("before"))
     # An equally long partner asks for the least overlap that any longer one may ask for.
     prefix = ranked.where(F.col("across") & (F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
     a, b = prefix.alias("a"), prefix.alias("b")
@@ -141,6 +143,8 @@ def rare_shingle_pairs(texts: DataFrame, percent: int) -> DataFrame:
     return a.join(b, F.col("a.shingle") == F.col("b.shingle")).where(
         (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
         & (F.col("a.place") <= F.col("a.n") - least + 1) & (F.col("b.place") <= F.col("b.n") - least + 1)
+        # A pair that also shares one of the shingles just before is found there.
+        & ~F.arrays_overlap("a.before", "b.before")
     ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
