@@ -32,14 +32,14 @@ def touching_edges(cells: DataFrame, id_col: str) -> DataFrame:
     )
 
 
-def touching_clusters(cells: DataFrame, id_col: str = "rank", max_rounds: int = 10_000) -> DataFrame:
+def touching_clusters(cells: DataFrame, id_col: str = "rank") -> DataFrame:
     """Cells with ``cluster`` (smallest id in their component) and ``cluster_size``.
 
     ``cells`` holds ``x, y, z`` and a unique, orderable ``id_col``.
     """
     edges = touching_edges(cells, id_col).checkpoint()
     labels = cells.select(F.col(id_col).alias("node"), F.col(id_col).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = (
             edges.join(labels, edges["src"] == labels["node"])
             .groupBy(F.col("dst").alias("node"))

@@ -251,22 +251,15 @@ def top_cells(scored: DataFrame, k: int) -> DataFrame:
     return scored.orderBy(*score_order()).limit(k)
 
 
-# Largest grid whose cells are ranked in a single window; larger grids are ranked
-# over range partitions.  The bound comes from the grid, not from the data.
-WINDOW_MAX_CELLS = 5_000_000
-
-
-def rank_cells(scored: DataFrame, group_cols: Sequence[str] = (),
-               grid: Grid = DEFAULT_GRID) -> DataFrame:
+def rank_cells(scored: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Every scored cell with a consecutive ``rank`` from 1 in score order.
 
-    Scored cells are at most the grid's cells (per group).  Up to
-    ``WINDOW_MAX_CELLS`` one window ranks them; beyond it ``global_rank`` spreads the
-    ranking over range partitions so no task holds every cell.
+    ``global_rank`` spreads the ranking over range partitions, so no task holds every
+    cell.  With ``group_cols`` each group is ranked on its own.
     """
-    if not group_cols and grid.n_cells > WINDOW_MAX_CELLS:
+    if not group_cols:
         return global_rank(scored, score_order())
-    w = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy(*score_order())
+    w = Window.partitionBy(*group_cols).orderBy(*score_order())
     return scored.withColumn("rank", F.row_number().over(w).cast("bigint"))
 
 

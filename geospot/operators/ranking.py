@@ -4,7 +4,9 @@ A window with ``orderBy`` and no ``partitionBy`` moves every row into a single t
 ``global_rank`` instead range-partitions the rows by the sort key, sorts each
 partition, numbers rows inside each partition and adds the number of rows in all
 earlier partitions.  Only one count per partition crosses the network to build those
-offsets, and it is broadcast back (one row per partition).
+offsets, and it is broadcast back (one row per partition).  The numbered rows are
+checkpointed first: the offsets and the result must see the same partitions, and a range
+shuffle that is planned twice may draw different borders.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumns({"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+        .checkpoint()
     )
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a window over it is tiny.

@@ -305,8 +305,8 @@ def distance_join_km(
 
 
 SALT_BUCKETS = 32
-# Most hot keys salted per join; keys beyond it are left to adaptive skew splitting.
-MAX_HOT_KEYS = 10_000
+# A hot key holds at least this share of all rows, so there are at most 10,000 of them.
+HOT_SHARE = 1e-4
 
 
 def salt_hot_keys(
@@ -320,14 +320,14 @@ def salt_hot_keys(
 
     ``single`` is the side with one row per original row and key; ``multi`` the side
     whose rows are replicated for hot keys.  Returns both sides and the extended key
-    list.  The hot-key table is bounded (at most ``MAX_HOT_KEYS`` rows) and broadcast.
+    list.  A key is hot from ``hot_key_rows`` rows and ``HOT_SHARE`` of all rows on, which
+    bounds the number of hot keys, so their table is broadcast.
     """
+    least = max(hot_key_rows, HOT_SHARE * single.count())
     hot = (
         single.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= hot_key_rows)
-        .orderBy(F.col("_rows").desc())
-        .limit(MAX_HOT_KEYS)
+        .where(F.col("_rows") >= least)
         .select(*keys, F.lit(True).alias("_hot"))
     )
     hot = F.broadcast(hot)

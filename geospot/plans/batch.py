@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,7 +55,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         df = read_table(spark, data_dir, name)
         df.schema  # resolves the path now, so a missing table is rejected here
         return df
-    except Exception as exc:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise Rejected(f"table {name!r} is missing") from exc
 
 

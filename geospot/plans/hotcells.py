@@ -200,7 +200,7 @@ SELECT x, y, z, n, n_block_cells, block_sum, g_score FROM std
 
 def hot_cell_rank_comparison(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Cells in either top ``k``: rank under the project's score and under Gi*."""
-    cube = trip_cube(spark, data_dir)
+    cube = trip_cube(spark, data_dir).checkpoint()
     project = hc.rank_top_cells(hc.top_cells(hc.score_cells(cube), k)).select(
         "x", "y", "z", F.col("rank").cast("int").alias("rank_project")
     )
@@ -407,7 +407,7 @@ def hot_cell_clusters(spark: SparkSession, data_dir: str, k: int = 500) -> DataF
     """
     scored = hc.score_cells(trip_cube(spark, data_dir))
     top = hc.rank_top_cells(hc.top_cells(scored, k)).select("x", "y", "z", "rank")
-    return clusters.touching_clusters(top, "rank")
+    return clusters.touching_clusters(top.checkpoint(), "rank")
 
 
 HOT_CELL_CLUSTERS_SQL = f"""
@@ -439,13 +439,18 @@ def approx_cell_count_quantiles(spark: SparkSession, data_dir: str,
 
 
 def pickup_kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
-    """``k`` centres summarising where valid pickups concentrate, with their sizes."""
+    """``k`` centres summarising where pickups in the study area concentrate, with their sizes."""
     trips = read_table(spark, data_dir, "taxi_trips")
     points = loaders.with_point(trips, "pickup_point").where(F.col("point_ok"))
+    # Points such as (0, 0) or with swapped coordinates would take centres of their own.
+    points = points.where(
+        DEFAULT_GRID.cell_x(F.col("lon")).between(DEFAULT_GRID.x_min, DEFAULT_GRID.x_max)
+        & DEFAULT_GRID.cell_y(F.col("lat")).between(DEFAULT_GRID.y_min, DEFAULT_GRID.y_max)
+    )
     return demand.kmeans_centres(points, k)
 
 
 def cell_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted pickups per 0.01-degree cell for the day after the last pickup date."""
-    series = trip_cell_daily_series(spark, data_dir).withColumnRenamed("pickup_date", "day")
+    series = trip_cell_daily_series(spark, data_dir).withColumnRenamed("pickup_date", "day").checkpoint()
     return demand.forecast_next_day(series, ["x", "y"])

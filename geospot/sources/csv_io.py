@@ -6,7 +6,7 @@
 
 Readers parse once at the scan into typed columns and keep the original text.  With
 ``on_invalid="error"`` (the default) a bad row fails the job with a message naming the
-text; with ``"drop"`` bad rows are left out.  The error is raised by the executors
+text; with ``"drop"`` bad rows are left out, with ``"keep"`` they stay.  The error is raised by the executors
 (``raise_error``) when the row is read, so no extra pass over the data is made.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from geospot.sources import loaders
 
-ON_INVALID = ("error", "drop")
+ON_INVALID = ("error", "drop", "keep")
 
 
 def _check(on_invalid: str) -> None:
@@ -28,7 +28,13 @@ def _check(on_invalid: str) -> None:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}, got {on_invalid!r}")
 
 
+#: Values that hold the separator, quotes or line breaks are quoted, quotes doubled.
+_QUOTED = {"header": False, "multiLine": True, "escape": '"'}
+
+
 def _apply(df: DataFrame, ok: Column, message: Column, on_invalid: str) -> DataFrame:
+    if on_invalid == "keep":
+        return df
     if on_invalid == "drop":
         return df.where(ok)
     guard = F.when(~ok, F.raise_error(message)).otherwise(F.lit(True))
@@ -38,7 +44,7 @@ def _apply(df: DataFrame, ok: Column, message: Column, on_invalid: str) -> DataF
 def read_points(spark: SparkSession, path: str, on_invalid: str = "error") -> DataFrame:
     """``point, lon, lat`` from a headerless file with one point per line."""
     _check(on_invalid)
-    raw = spark.read.csv(path, sep="\t", schema="point STRING", header=False)
+    raw = spark.read.csv(path, sep="\t", schema="point STRING", **_QUOTED)
     parsed = loaders.with_point(raw, "point")
     msg = F.concat(F.lit("invalid point: "), F.coalesce(F.col("point"), F.lit("null")))
     return _apply(parsed, F.col("point_ok"), msg, on_invalid).select("point", "lon", "lat")
@@ -47,7 +53,7 @@ def read_points(spark: SparkSession, path: str, on_invalid: str = "error") -> Da
 def read_rectangles(spark: SparkSession, path: str, on_invalid: str = "error") -> DataFrame:
     """``rectangle, xmin, ymin, xmax, ymax`` from a headerless file, one per line."""
     _check(on_invalid)
-    raw = spark.read.csv(path, sep="\t", schema="rectangle STRING", header=False)
+    raw = spark.read.csv(path, sep="\t", schema="rectangle STRING", **_QUOTED)
     parsed = loaders.with_rectangle(raw)
     msg = F.concat(F.lit("invalid rectangle: "), F.coalesce(F.col("rectangle"), F.lit("null")))
     return _apply(parsed, F.col("rect_ok"), msg, on_invalid).select(
@@ -63,13 +69,17 @@ def read_trips(
 ) -> DataFrame:
     """``pickup_time, pickup_point, pickup_ts, lon, lat`` from ``;``-separated trips.
 
+    Columns that the folder names give (``source_file=...``) follow.  With ``on_invalid``
+    "keep" every record stays, with nulls for what is invalid.
     Fields other than the time (``_c1``) and the point (``_c5``) are ignored.  When
     ``require_time`` is false a bad time does not make the row invalid (hot-zone
     counting never reads the time).
     """
     _check(on_invalid)
-    raw = spark.read.csv(path, sep=";", header=False, inferSchema=False)
-    trips = raw.select(F.col("_c1").alias("pickup_time"), F.col("_c5").alias("pickup_point"))
+    # A declared schema: the first line of a file may be short.
+    raw = spark.read.csv(path, sep=";", schema=", ".join(f"_c{i} STRING" for i in range(6)), **_QUOTED)
+    folders = raw.columns[6:]
+    trips = raw.select(F.col("_c1").alias("pickup_time"), F.col("_c5").alias("pickup_point"), *folders)
     parsed = loaders.parse_taxi_trips(trips, reasons=False)
     ok = F.col("point_ok") & (F.col("time_ok") if require_time else F.lit(True))
     msg = F.concat(
@@ -79,7 +89,7 @@ def read_trips(
         F.coalesce(F.col("pickup_point"), F.lit("null")),
     )
     return _apply(parsed, ok, msg, on_invalid).select(
-        "pickup_time", "pickup_point", "pickup_ts", "lon", "lat"
+        "pickup_time", "pickup_point", "pickup_ts", "lon", "lat", *folders
     )
 
 
@@ -103,7 +113,7 @@ def write_rows(
     # Spark's CSV writer trims blanks around values by default; texts such as padded
     # rectangles must be written as they are.
     out.write.mode("overwrite").csv(
-        path, header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        path, header=False, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
@@ -150,6 +160,6 @@ def write_report(df: DataFrame, path: str, schema: str, order_by: Sequence[str |
     """
     write_rows(df, path, order_by=order_by, drop=drop)
     return df.sparkSession.read.csv(
-        path, schema=schema, header=False,
+        path, schema=schema, **_QUOTED,
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     )
