@@ -30,7 +30,7 @@ def valid_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_taxi_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed trip table, every row kept, with quarantine of rows with a bad pickup.
 
-    Writes the typed rows and the quarantine (with a reason) in one pass to
+    Writes the typed rows, then from them the quarantine (with a reason), to
     ``out_dir`` (default: a folder under ``spark.checkpoint.dir``) and returns the
     typed table read back.  Rows with a bad point or time are in both outputs: the
     typed table keeps every row with ``point_ok``/``time_ok`` flags.
