@@ -4,11 +4,13 @@ Recompression names the words of all texts alike, round by round: a run of one s
 becomes a new symbol, then each pair of a left and a right symbol does, where a hash of
 the name settles the side.  So equal passages get equal symbols inside, wherever they
 stand, and only a few at their borders depend on what surrounds them.  For each symbol
-the words that it depends on are known.
+the words that it depends on are known, and they verify it: their fingerprint is its name.
 
-Every window of 35 words is put under the smallest symbol that depends on nothing outside
-it, or under its own fingerprint if there is none.  Equal windows share that symbol, so
-only windows under symbols that occur again are compared at all.
+Every window of 35 words is put under the smallest name whose words all lie in it, or
+under its own fingerprint if there is none.  Equal windows share that name, and windows in
+a row mostly do, too, so a text has far fewer groups of windows than words.  Where all
+groups under a name that occurs again hold the same words, all their windows are repeated;
+only under the other names, at the borders of passages, single windows are compared.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geospot.llm.store import stored
-from geospot.llm.words import BASE, run_ids, scramble, word_ids
+from geospot.llm.words import BASE, run_ids, scramble, span_ids, word_ids
 
 ROUNDS = 4
 #: Words that a task looks at together; a longer text is taken alone.
@@ -54,7 +56,8 @@ def recompress(ids: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.nd
 
 def anchors(ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window the name it is put under, and which occurrence of it (or -1)."""
-    names, left, right = recompress(ids)
+    _, left, right = recompress(ids)
+    names = span_ids(ids, left, right - left)
     starts = np.arange(len(ids) - window + 1)
     low = np.searchsorted(left, starts)
     high = np.searchsorted(right, starts + window, "right")
@@ -87,7 +90,10 @@ def together(texts: list[str | None]) -> Iterator[tuple[range, list[np.ndarray]]
 
 
 def window_groups(documents: DataFrame, window: int) -> DataFrame:
-    """``doc_id, text_hash, name, start, n``: ``n`` windows from ``start`` on under one symbol."""
+    """``doc_id, text_hash, name, block, start, n``: ``n`` windows from ``start`` on under one name.
+
+    ``block`` is the fingerprint of all their words.
+    """
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         border = np.zeros(1, np.uint64)
@@ -103,41 +109,45 @@ def window_groups(documents: DataFrame, window: int) -> DataFrame:
                 start = np.arange(1, len(names)) - firsts[owner]
                 names, place = names[1:], place[1:]
                 inside = start + window <= sizes[owner] - 1
+                at = np.flatnonzero(inside) + 1
                 names, place, owner, start = names[inside], place[inside], owner[inside], start[inside]
                 new = np.ones(len(names), bool)
                 new[1:] = (place[1:] != place[:-1]) | (place[1:] < 0) | (owner[1:] != owner[:-1])
-                at = np.flatnonzero(new)
-                take = pa.array(owner[at] + rows.start)
+                first = np.flatnonzero(new)
+                n = np.diff(np.append(first, len(names)))
+                block = span_ids(words, at[first], n + window - 1)
+                take = pa.array(owner[first] + rows.start)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(take), batch["text_hash"].take(take), pa.array(names[at].view(np.int64)),
-                     pa.array(start[at].astype(np.int32)),
-                     pa.array(np.diff(np.append(at, len(names))).astype(np.int32))], [*TEXT, "name", "start", "n"])
+                    [batch["doc_id"].take(take), batch["text_hash"].take(take),
+                     pa.array(names[first].view(np.int64)), pa.array(block.view(np.int64)),
+                     pa.array(start[first].astype(np.int32)), pa.array(n.astype(np.int32))],
+                    [*TEXT, "name", "block", "start", "n"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(group, f"doc_id {kind}, text_hash bigint, name bigint, start int, n int")
+    return documents.mapInArrow(group, f"doc_id {kind}, text_hash bigint, name bigint, block bigint, start int, n int")
 
 
 def fingerprints(texts: DataFrame, window: int) -> DataFrame:
-    """For each group in ``groups`` the fingerprint of its words and those of its windows."""
+    """``doc_id, text_hash, start, words``: each window in ``groups`` and its fingerprint."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                ids = word_ids((batch["text"][row].as_py() or "").encode().split())
-                windows, groups = run_ids(ids, window), batch["groups"][row].as_py()
-                parts = [windows[g["start"]:g["start"] + g["n"]] for g in groups]
-                whole = [int(run_ids(part, len(part))[0]) for part in parts]
-                take = pa.array(np.full(len(groups), row))
+                windows = run_ids(word_ids(batch["text"][row].as_py().encode().split()), window)
+                starts = np.concatenate([np.arange(g["start"], g["start"] + g["n"]) for g in batch["groups"][row].as_py()])
+                take = pa.array(np.full(len(starts), row))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(take), batch["text_hash"].take(take),
-                     pa.array([g["name"] for g in groups], pa.int64()), pa.array([g["start"] for g in groups], pa.int32()),
-                     pa.array(np.array(whole, np.uint64).view(np.int64)),
-                     pa.array([part.view(np.int64) for part in parts], pa.list_(pa.int64()))],
-                    [*TEXT, "name", "start", "block", "windows"])
+                    [batch["doc_id"].take(take), batch["text_hash"].take(take), pa.array(starts.astype(np.int32)),
+                     pa.array(windows[starts].view(np.int64))], [*TEXT, "start", "words"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.select(*TEXT, "text", "groups").mapInArrow(
-        expand, f"doc_id {kind}, text_hash bigint, name bigint, start int, block bigint, windows array<bigint>")
+        expand, f"doc_id {kind}, text_hash bigint, start int, words bigint")
+
+
+def occurring_again(rows: DataFrame, name: str) -> DataFrame:
+    """The values of a column that more than one row has."""
+    return rows.groupBy(name).agg(F.count(F.lit(1)).alias("times")).where("times > 1").select(name)
 
 
 def drop_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
@@ -146,38 +156,38 @@ def drop_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     Returns ``doc_id``, ``text`` (the words left, joined by single spaces), ``n_words``
     (before) and ``n_removed``, one row for each input row.  All occurrences go, also
     those that overlap, and rows that repeat a text count as occurrences.  A null text has
-    no words.  ``window`` is at most 60.
+    no words.
+
+    Every table that a larger one is joined with is stored first: Spark then knows its size
+    and sends it to the tasks if it is small, instead of shuffling the larger one.
     """
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     # A row without an id is told apart by its text alone.
     keyed = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1).cast(rows.schema["doc_id"].dataType)))
     groups = stored(window_groups(keyed, window), "window-groups")
-    again = groups.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
-    suspects = groups.join(again, "name").groupBy(*TEXT).agg(
-        F.collect_set(F.struct("start", "n", "name")).alias("groups"))
-    blocks = stored(fingerprints(keyed.join(suspects, TEXT), window), "window-blocks")
-
-    # Groups of the same words are compared once, and count as two at most.
-    distinct = blocks.groupBy("name", "block").agg(
-        F.least(F.count(F.lit(1)), F.lit(2)).alias("times"), F.first("windows").alias("windows"))
-    windows = distinct.select("name", "block", "times", F.posexplode("windows").alias("offset", "window"))
-    repeated = windows.groupBy("name", "window").agg(F.sum("times").alias("all")).where("all > 1").select("name", "window")
-    marks = windows.join(repeated, ["name", "window"]).groupBy("name", "block").agg(
-        F.bit_or(F.expr("shiftleft(1L, offset)")).alias("marks"))
-    found = blocks.join(marks, ["name", "block"]).groupBy(*TEXT).agg(
-        F.collect_set(F.struct("start", "marks")).alias("repeats"))
+    suspects = stored(groups.join(stored(occurring_again(groups, "name"), "names"), "name"), "suspects")
+    mixed = stored(suspects.groupBy("name").agg(F.min("block").alias("low"), F.max("block").alias("high"))
+                   .where("low < high").select("name"), "mixed-names")
+    whole = suspects.join(mixed, "name", "left_anti").select(*TEXT, "start", "n")
+
+    listed = F.collect_set(F.struct("start", "n"))
+    unsettled = stored(suspects.join(mixed, "name").groupBy(*TEXT).agg(listed.alias("groups")), "unsettled")
+    windows = stored(fingerprints(keyed.join(unsettled, TEXT), window), "windows")
+    single = windows.join(stored(occurring_again(windows, "words"), "repeated-windows"), "words").select(
+        *TEXT, "start", F.lit(1).alias("n"))
+    found = stored(whole.union(single).groupBy(*TEXT).agg(listed.alias("repeats")), "repeats")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
             for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist()):
                 words = (text or "").encode().split()
-                starts = [r["start"] + k for r in repeats or () for k in range(window) if r["marks"] >> k & 1]
-                change = np.zeros(len(words) + 1, np.int64)
-                np.add.at(change, starts, 1)
-                np.add.at(change, [start + window for start in starts], -1)
-                gone = np.cumsum(change)[:-1] > 0
-                kept = [word for word, out in zip(words, gone) if not out] if starts else words
+                kept = words
+                if repeats:
+                    change = np.zeros(len(words) + 1, np.int64)
+                    np.add.at(change, [r["start"] for r in repeats], 1)
+                    np.add.at(change, [r["start"] + r["n"] + window - 1 for r in repeats], -1)
+                    kept = [word for word, inside in zip(words, np.cumsum(change)) if not inside]
                 texts.append(b" ".join(kept).decode())
                 counts.append((len(words), len(words) - len(kept)))
             n_words, n_removed = np.array(counts, np.int64).reshape(-1, 2).T
