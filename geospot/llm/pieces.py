@@ -4,13 +4,14 @@ The best segmentation of a text is the one with the highest sum of piece scores.
 Aho-Corasick automaton over the pieces reads the text once; at each position its output
 links give every piece that ends there, and each relaxes the best score so far.  No
 piece holds a newline, a space after another character or a full stop after a letter, so
-a text is cut there first and repeated words are looked up.  Characters outside the vocabulary become byte pieces,
-so decoding gives back every text exactly.
+a text is cut there first and repeated words are looked up.  Characters outside the
+vocabulary become byte pieces, so decoding gives back every text exactly.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -18,15 +19,15 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-#: Marks that no piece holds right after a letter.
+#: Marks that no piece holds right after a letter; superscript two is none here, for "²." is a piece.
 MARKS = ",.!?;:"
+LETTER = r"[^\W\d_²]"
 #: Leading spaces with the letters before a mark or else with all up to the next space, the
 #: same without spaces, or a newline.
-CHUNKS = regex.compile(rf" *\p{{L}}++(?=[{MARKS}])| +[^ \n]*|[^ \n]+|\n")
+CHUNKS = re.compile(rf" *{LETTER}++(?=[{MARKS}])| +[^ \n]*|[^ \n]+|\n")
 #: Distinct chunks that a Python worker remembers before it starts afresh.
 REMEMBERED = 600_000
 SPACE = "▁"
@@ -57,7 +58,7 @@ def load_vocabulary(path: str) -> Vocabulary:
             byte_ids[int(piece[1:-1], 16)] = i
         elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
             piece = piece.replace(SPACE, " ")
-            if "\n" in piece or " " in piece.lstrip(" ") or regex.search(rf"\p{{L}}[{MARKS}]", piece):
+            if "\n" in piece or " " in piece.lstrip(" ") or re.search(f"{LETTER}[{MARKS}]", piece):
                 raise ValueError(f"pieces that span words or marks are not supported: {piece!r}")
             ids[piece], scores[piece] = i, model.get_score(i)
     if -1 in byte_ids:

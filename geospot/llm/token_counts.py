@@ -24,7 +24,7 @@ class PrefixCounter(dict):
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.scores = vocabulary.scores
-        self.automaton = piece_automaton({piece: piece for piece in vocabulary.ids})
+        self.automaton = piece_automaton({piece: (len(piece), piece) for piece in vocabulary.ids})
         self.apart = lru_cache(1 << 19)(self._apart)
 
     def merged(self, text: str) -> list[str]:
@@ -42,24 +42,23 @@ class PrefixCounter(dict):
         return self.merged(left + right) == ([left, right] if left else [right])
 
     def __missing__(self, chunk: str) -> Sequence[int]:
-        last, counts = [""], [0]
-
-        def spell(upto: int) -> None:
-            """Characters that end no token are spelled in bytes."""
-            for k in range(len(last) - 1, upto):
-                last.append(chunk[k])
-                counts.append(counts[k] + len(chunk[k].encode()))
-
-        for end, token in self.automaton.iter(chunk):
-            if end + 1 < len(last):
+        # last[k]: the last token of the first k characters; counts[k]: how many they have.
+        last, counts, known, apart = [""], [0], 0, self.apart
+        for end, (length, token) in self.automaton.iter(chunk):
+            if end < known:
                 continue
-            if end + 1 > len(last):
-                spell(end)
-            start = end + 1 - len(token)
-            if self.apart(last[start], token):
+            while known < end:
+                # A character that ends no token is spelled in bytes.
+                last.append(chunk[known])
+                counts.append(counts[known] + len(chunk[known].encode()))
+                known += 1
+            start = end + 1 - length
+            if apart(last[start], token):
                 last.append(token)
                 counts.append(counts[start] + 1)
-        spell(len(chunk))
+                known += 1
+        for character in chunk[known:]:
+            counts.append(counts[-1] + len(character.encode()))
         self[chunk] = found = bytes(counts[1:]) if counts[-1] < 256 else tuple(counts[1:])
         return found
 
