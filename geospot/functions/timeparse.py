@@ -33,3 +33,9 @@ def time_reason(text: Column | str) -> Column:
         .when(~trimmed.rlike(PICKUP_TIME_PATTERN), F.lit("not yyyy-MM-dd HH:mm:ss"))
         .when(trimmed.try_cast("timestamp_ntz").isNull(), F.lit("impossible date or time"))
     )
+
+
+def wall_micros(ts: str) -> Column:
+    """Microseconds of a ``TIMESTAMP_NTZ`` column since 1970, the same in every time zone."""
+    seconds = f"CAST({ts} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS INTERVAL SECOND)"
+    return F.expr(f"CAST(1000000 * CAST({seconds} AS DECIMAL(20, 6)) AS BIGINT)")

@@ -196,6 +196,48 @@ def range_join(rects: DataFrame, points: DataFrame, hot_key_rows: int | None = N
     return RectangleKeys(rects, **key_options).join(points, hot_key_rows=hot_key_rows)
 
 
+def overlap_join(rects: DataFrame, id_col: str) -> DataFrame:
+    """Pairs of rectangles whose common part has a width and a height above 0.
+
+    Returns ``<id_col>_a < <id_col>_b``, ``overlap`` (common area) and ``share`` (of the
+    smaller rectangle), each pair once; ``id_col`` must be unique.  A rectangle is keyed by
+    the cells of its own level, and once more by those of every coarser level in use, where
+    it covers few.  A pair meets at the coarser of its two levels and counts only in the
+    cell that holds the lower left corner of the common part.
+    """
+    solid = rects.select(id_col, "xmin", "ymin", "xmax", "ymax").where("xmin < xmax AND ymin < ymax")
+    keys = RectangleKeys(solid)
+    if not keys.levels:
+        return solid.select(F.col(id_col).alias(f"{id_col}_a"), F.col(id_col).alias(f"{id_col}_b"),
+                            F.col("xmin").alias("overlap"), F.col("xmin").alias("share")).limit(0)
+    own = keys.keyed.withColumn("_own", F.col("_gk_level")).alias("a")
+    levels = F.array(*(F.struct(F.lit(level).alias("_gk_level"), F.lit(size).alias("_size"))
+                       for level, size in keys.sizes.items()))
+    least = keys.keyed.groupBy(*solid.columns).agg(F.first("_gk_level").alias("_own"))
+    coarser = least.select("*", F.inline(levels)).where("_gk_level >= _own")
+    for axis in "xy":
+        coarser = coarser.withColumn(f"_gk_{axis}", F.explode(F.sequence(
+            F.floor(F.col(f"{axis}min") / F.col("_size")), F.floor(F.col(f"{axis}max") / F.col("_size")))))
+    low = {axis: F.greatest(f"a.{axis}min", f"b.{axis}min") for axis in "xy"}
+    high = {axis: F.least(f"a.{axis}max", f"b.{axis}max") for axis in "xy"}
+    meets = (F.col("a._own") > F.col("b._own")) | (F.col(f"a.{id_col}") < F.col(f"b.{id_col}"))
+    for key in _K:
+        meets = (F.col(f"a.{key}") == F.col(f"b.{key}")) & meets
+    for axis in "xy":
+        meets = meets & (low[axis] < high[axis]) & (
+            F.floor(low[axis] / F.col("b._size")) == F.col(f"a._gk_{axis}"))
+
+    def area(side: str) -> Column:
+        return (F.col(f"{side}.xmax") - F.col(f"{side}.xmin")) * (F.col(f"{side}.ymax") - F.col(f"{side}.ymin"))
+
+    return own.join(coarser.alias("b"), meets).select(
+        F.least(f"a.{id_col}", f"b.{id_col}").alias(f"{id_col}_a"),
+        F.greatest(f"a.{id_col}", f"b.{id_col}").alias(f"{id_col}_b"),
+        ((high["x"] - low["x"]) * (high["y"] - low["y"])).alias("overlap"),
+        F.least(area("a"), area("b")).alias("_smaller"),
+    ).withColumn("share", F.col("overlap") / F.col("_smaller")).drop("_smaller")
+
+
 def _cells_around(value: Column, reach: float, size: float) -> Column:
     return F.sequence(F.floor((value - F.lit(reach)) / F.lit(size)),
                       F.floor((value + F.lit(reach)) / F.lit(size)))
@@ -212,12 +254,15 @@ def distance_join(
     right_lat: str | None = None,
     distance_col: str | None = None,
     hot_key_rows: int | None = None,
+    ahead: tuple[str, str, int] | None = None,
 ) -> DataFrame:
     """One row per (left row, right row) at planar distance ``<= distance``.
 
     The comparison is ``sqrt(dx*dx + dy*dy) <= distance`` in doubles, inclusive; a
     negative distance matches nothing.  Column names of the two sides must not clash
     (rename before calling); ``right_lon``/``right_lat`` name the right coordinates.
+    ``ahead``, as (right column, left column, span), keeps pairs whose left value is 0 to
+    ``span`` above the right one; both columns are whole numbers.
     """
     right_lon = right_lon or lon
     right_lat = right_lat or lat
@@ -234,6 +279,12 @@ def distance_join(
         .withColumn("_dk_y", F.explode(_cells_around(F.col(right_lat), reach, size)))
     )
     keys = ["_dk_x", "_dk_y"]
+    if ahead:
+        start, value, span = ahead
+        lk = lk.withColumn("_dk_t", F.floor(F.col(value) / span))
+        rk = rk.withColumn("_dk_t", F.explode(F.sequence(
+            F.floor(F.col(start) / span), F.floor((F.col(start) + span) / span))))
+        keys.append("_dk_t")
     if hot_key_rows:
         lk, rk, keys = salt_hot_keys(lk, rk, keys, hot_key_rows)
     l_alias, r_alias = lk.alias("_l"), rk.alias("_r")
@@ -241,6 +292,8 @@ def distance_join(
         F.col(f"_l.{lon}"), F.col(f"_l.{lat}"), F.col(f"_r.{right_lon}"), F.col(f"_r.{right_lat}")
     )
     cond = dist <= F.lit(distance)
+    if ahead:
+        cond = (F.col(f"_l.{value}") - F.col(f"_r.{start}")).between(0, span) & cond
     for k in keys:
         cond = (F.col(f"_l.{k}") == F.col(f"_r.{k}")) & cond
     cols = [F.col(f"_l.{c}") for c in left.columns] + [F.col(f"_r.{c}") for c in right.columns]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType(
-    [T.StructField("delivery", T.StringType()), T.StructField("snapshot", T.LongType())]
+    [T.StructField("delivery", T.StringType()), T.StructField("part", T.LongType())]
 )
 
 
@@ -40,43 +40,32 @@ def upsert_deliveries(
     """Merge ``source`` into a keyed target one delivery at a time, restartably.
 
     Deliveries (values of ``delivery_col``) are applied in name order.  Applying one
-    writes a new snapshot ``<target_dir>/snapshots/v=<n>``: for every key, the row
-    with the greatest ``version`` among the previous snapshot and the delivery.  Only
-    after that snapshot is complete is ``(delivery, n)`` appended to the applied log
+    writes only its own latest row for each key, as ``<target_dir>/parts/<n>``, so it
+    costs what the delivery holds and not what the target has grown to.  Only after
+    that part is complete is ``(delivery, n)`` appended to the applied log
     ``<target_dir>/applied``.  A restart reads the log, skips applied deliveries and
-    rebuilds an unlogged snapshot from its predecessor, so nothing is lost or applied
-    twice; applying a delivery twice would change nothing anyway, because keeping
-    the latest version is idempotent.  Each snapshot is read back from storage
-    before the next merge, so lineage never grows with the number of deliveries.
+    overwrites an unlogged part, so nothing is lost or applied twice.
 
-    Returns the latest snapshot.
+    Returns the target: the latest row of each key over all applied parts, merged when
+    it is read.
     """
     log_dir = f"{target_dir}/applied"
     try:
         # One row per applied delivery: a short list, read to the driver.
-        applied = {r["delivery"]: r["snapshot"]
+        applied = {r["delivery"]: r["part"]
                    for r in spark.read.schema(_LOG_SCHEMA).parquet(log_dir).collect()}
     except AnalysisException:  # no log yet: nothing applied
         applied = {}
     if deliveries is None:
         deliveries = [r[0] for r in source.select(delivery_col).distinct()
                       .orderBy(delivery_col).collect()]
-    current = max(applied.values(), default=0)
-    for name in sorted(deliveries):
-        if name in applied:
-            continue
-        batch = source.where(F.col(delivery_col) == F.lit(name))
-        if current:
-            previous = spark.read.parquet(f"{target_dir}/snapshots/v={current}")
-            merged = latest_by_key(previous.unionByName(batch), key, version)
-        else:
-            merged = latest_by_key(batch, key, version)
-        nxt = current + 1
-        merged.write.mode("overwrite").parquet(f"{target_dir}/snapshots/v={nxt}")
-        spark.createDataFrame([(name, nxt)], _LOG_SCHEMA).coalesce(1).write.mode(
-            "append").parquet(log_dir)
-        applied[name] = nxt
-        current = nxt
-    if not current:
+    for name in sorted(set(deliveries) - set(applied)):
+        part = max(applied.values(), default=0) + 1
+        latest = latest_by_key(source.where(F.col(delivery_col) == F.lit(name)), key, version)
+        latest.write.mode("overwrite").parquet(f"{target_dir}/parts/{part}")
+        spark.createDataFrame([(name, part)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_dir)
+        applied[name] = part
+    if not applied:
         return source.limit(0)
-    return spark.read.parquet(f"{target_dir}/snapshots/v={current}")
+    parts = spark.read.schema(source.schema).parquet(*(f"{target_dir}/parts/{part}" for part in applied.values()))
+    return latest_by_key(parts, key, version)

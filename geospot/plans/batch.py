@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geospot.operators import filters, hotcells, spatial_joins, zones
+from geospot.operators.ranking import global_rank
 from geospot.session import job_dir
 from geospot.sources import loaders
-from geospot.sources.csv_io import write_count_reports
+from geospot.sources.csv_io import write_count_reports, write_rows
 from geospot.sources.tables import read_table, table_path
 
 RESULT_SCHEMA = T.StructType(
@@ -189,3 +190,35 @@ def spatial_task_batch(
     )
     write_count_reports(spark, report, prefix)
     return report
+
+
+def hot_spot_task_rows(spark: SparkSession, data_dir: str, out_prefix: str | None = None) -> DataFrame:
+    """The result rows of every hot-zone and hot-cell request of ``task_requests``.
+
+    Returns ``task_id``, ``position`` (from 1 in the result's own order), ``rectangle`` and
+    ``n_points`` of a zone, ``x, y, z`` of a cell.  Each request's rows are also written to
+    ``<out_prefix><task_id>`` (default under ``spark.checkpoint.dir``) as headerless CSV,
+    overwriting earlier ones.  Requests that cannot run yield no rows.
+    """
+    prefix = out_prefix or (
+        job_dir(spark, "hot_spot_task_rows", table_path(data_dir, "task_requests")) + "/rows")
+    columns = {"rectangle": "string", "n_points": "bigint", "x": "bigint", "y": "bigint", "z": "bigint"}
+    rows = spark.createDataFrame([], ", ".join(
+        ["task_id bigint", "position int", *(f"{name} {kind}" for name, kind in columns.items())]))
+    for request in read_table(spark, data_dir, "task_requests").orderBy("task_id").collect():
+        query = (request["task_name"] or "").strip().lower()
+        if query not in ("hotzoneanalysis", "hotcellanalysis"):
+            continue
+        try:
+            found = build_request(spark, data_dir, query, list(request["args"] or []))
+        except Rejected:
+            continue
+        if query == "hotzoneanalysis":
+            shown, ranked = ["rectangle", "n_points"], global_rank(found, [F.col("rectangle")])
+        else:
+            shown, ranked = ["x", "y", "z"], hotcells.rank_top_cells(found).checkpoint()
+        write_rows(ranked.select(*shown, "rank"), f"{prefix}{request['task_id']}", order_by=["rank"], drop=["rank"])
+        rows = rows.union(ranked.select(
+            F.lit(request["task_id"]).cast("bigint"), F.col("rank").cast("int"),
+            *(F.col(name) if name in shown else F.lit(None).cast(kind) for name, kind in columns.items())))
+    return rows

@@ -239,14 +239,36 @@ GROUP BY a.area_id, a.area_code
 """
 
 
+def overlapping_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of postal areas that cover the same ground, with the common area and its share
+    of the smaller one."""
+    return spatial_joins.overlap_join(valid_areas(spark, data_dir), "area_id")
+
+
+OVERLAPPING_AREAS_SQL = f"""
+WITH {rectangles_valid("postal_areas", "areas")},
+pairs AS (
+  SELECT a.area_id AS area_id_a, b.area_id AS area_id_b,
+         least(a.xmax, b.xmax) - greatest(a.xmin, b.xmin) AS width,
+         least(a.ymax, b.ymax) - greatest(a.ymin, b.ymin) AS height,
+         least((a.xmax - a.xmin) * (a.ymax - a.ymin), (b.xmax - b.xmin) * (b.ymax - b.ymin)) AS smaller
+  FROM areas a JOIN areas b ON a.area_id < b.area_id
+)
+SELECT area_id_a, area_id_b, width * height AS overlap, width * height / smaller AS share
+FROM pairs WHERE width > 0 AND height > 0
+"""
+
+
 def _weighted_neighbour_counts(left: DataFrame, right: DataFrame, distance: float,
                                id_col: str) -> DataFrame:
     """Per left id, the number of right rows within ``distance``; right rows collapse
-    to weighted distinct locations first so repeated rows cost one comparison."""
+    to weighted distinct locations first so repeated rows cost one comparison.  The left
+    rows, the fewer ones, are copied to the cells around them."""
     r = spatial_joins.weighted_points(right).select(
         F.col("lon").alias("lon_r"), F.col("lat").alias("lat_r"), "w"
     )
-    pairs = spatial_joins.distance_join(left, r, distance, right_lon="lon_r", right_lat="lat_r")
+    pairs = spatial_joins.distance_join(r, left, distance, lon="lon_r", lat="lat_r",
+                                        right_lon="lon", right_lat="lat")
     return pairs.groupBy(id_col).agg(F.sum("w").cast("bigint").alias("n"))
 
 

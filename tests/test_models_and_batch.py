@@ -126,3 +126,18 @@ def test_task_batch_counts_equal_individual_jobs(spark, small_dir, tmp_path):
         if t["task_name"].strip().lower() == "distancejoinquery" and args == ["landmarks", "landmarks", "0.1"]:
             assert report[tid]["n_rows"] == landmarks.distance_join(spark, small_dir).count()
     assert any(r["status"] == "rejected" for r in report.values())
+
+
+def test_task_rows_add_up_to_the_reported_counts(spark, small_dir, tmp_path):
+    counts = {r["task_id"]: r["n_rows"] for r in batch.spatial_task_batch(spark, small_dir).collect()
+              if r["status"] == "ok" and r["query"] in ("hotzoneanalysis", "hotcellanalysis")}
+    found = {}
+    for row in batch.hot_spot_task_rows(spark, small_dir, f"{tmp_path}/rows").collect():
+        found.setdefault(row["task_id"], []).append(row)
+    assert {task: len(rows) for task, rows in found.items()} == {task: n for task, n in counts.items() if n}
+    for task, rows in found.items():
+        rows.sort(key=lambda r: r["position"])
+        assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+        texts = [r["rectangle"].encode() for r in rows if r["rectangle"] is not None]
+        assert texts == sorted(texts) and (not texts or all(r["x"] is None for r in rows))
+        assert spark.read.csv(f"{tmp_path}/rows{task}").count() == len(rows)
