@@ -1,9 +1,11 @@
 """Texts as word pieces of a SentencePiece vocabulary, and back, without loss.
 
-The best segmentation of a text is the one with the highest sum of piece scores.  An
-Aho-Corasick automaton over the pieces reads the text once; at each position its output
-links give every piece that ends there, and each relaxes the best score so far.  No
-piece holds a newline, a space after another character or a full stop after a letter, so
+The pieces of a text are those that byte-pair merging leaves, as SentencePiece gives them
+for such a vocabulary: scores say which pair merges first, so they are never added up.
+Merging leaves a sequence of pieces exactly when it would keep every two neighbours apart.
+An Aho-Corasick automaton over the pieces reads the text once; at each position its output
+links give every piece that ends there, and the one that stays apart from the piece before
+it is the last piece of the text up to there.  No piece holds a newline, a space after another character or a full stop after a letter, so
 a text is cut there first and repeated words are looked up.  Characters outside the
 vocabulary become byte pieces, so decoding gives back every text exactly.
 """
@@ -81,32 +83,56 @@ def kept(make: Callable[[Vocabulary], dict], vocabulary: Vocabulary) -> dict:
     return make(vocabulary)
 
 
-class Encoder(dict):
-    """Maps a chunk of text to the ids of its best pieces, as int32 bytes."""
+class Merges(dict):
+    """Maps chunks of text to what is known of their pieces; finds which pieces stay apart."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.byte_ids = vocabulary.byte_ids
-        self.unknown = min(vocabulary.scores.values(), default=0.0) - 10.0
-        self.automaton = piece_automaton(
-            {piece: (len(piece), vocabulary.scores[piece], i) for piece, i in vocabulary.ids.items()})
+        self.scores = vocabulary.scores
+        self.automaton = piece_automaton({piece: (len(piece), piece) for piece in vocabulary.ids})
+        self.apart = lru_cache(1 << 19)(self._apart)
+
+    def merged(self, text: str) -> list[str]:
+        """Pieces of a short text: join the best pair, the first of equals, until none is left."""
+        parts = list(text)
+        while True:
+            pairs = [(-self.scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:]))
+                     if a + b in self.scores]
+            if not pairs:
+                return parts
+            k = min(pairs)[1]
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+
+    def _apart(self, left: str, right: str) -> bool:
+        if left and left + right in self.scores:
+            return False
+        return self.merged(left + right) == ([left, right] if left else [right])
+
+
+class Encoder(Merges):
+    """Maps a chunk of text to the ids of its pieces, as int32 bytes."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__(vocabulary)
+        self.ids, self.byte_ids = vocabulary.ids, vocabulary.byte_ids
 
     def __missing__(self, chunk: str) -> bytes:
-        # best[k]: the highest score of the first k characters; last[k]: the piece that
-        # ends there, as (length, id), with id -1 for a character spelled in bytes.
-        best, last = [0.0], [(0, -1)]
-        for end, (length, score, piece) in self.automaton.iter(chunk):
-            while len(best) <= end + 1:
-                best.append(best[-1] + self.unknown)
-                last.append((1, -1))
-            score += best[end + 1 - length]
-            if score > best[end + 1]:
-                best[end + 1], last[end + 1] = score, (length, piece)
+        # last[k]: the last piece of the first k characters, or a character spelled in bytes.
+        last, apart = [""], self.apart
+        for end, (length, piece) in self.automaton.iter(chunk):
+            if end + 1 < len(last):
+                continue
+            last += chunk[len(last) - 1:end]
+            if apart(last[end + 1 - length], piece):
+                last.append(piece)
+        last += chunk[len(last) - 1:]
         out, k = [], len(chunk)
         while k:
-            length, piece = last[k] if k < len(last) else (1, -1)
-            spelled = [self.byte_ids[b] for b in chunk[k - 1].encode()]
-            out += [piece] if piece >= 0 else spelled[::-1]
-            k -= length
+            piece = last[k]
+            if piece in self.ids:
+                out.append(self.ids[piece])
+            else:
+                out += [self.byte_ids[b] for b in reversed(piece.encode())]
+            k -= len(piece)
         self[chunk] = found = np.array(out[::-1], np.int32).tobytes()
         return found
 

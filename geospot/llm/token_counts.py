@@ -10,37 +10,17 @@ text is and where to cut it for a budget without encoding it again.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from geospot.llm.pieces import CHUNKS, REMEMBERED, SPACE, Vocabulary, kept, piece_automaton
+from geospot.llm.pieces import CHUNKS, REMEMBERED, SPACE, Merges, Vocabulary, kept
 
 
-class PrefixCounter(dict):
+class PrefixCounter(Merges):
     """Maps a chunk of text to the token counts of its prefixes, from one character on."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self.scores = vocabulary.scores
-        self.automaton = piece_automaton({piece: (len(piece), piece) for piece in vocabulary.ids})
-        self.apart = lru_cache(1 << 19)(self._apart)
-
-    def merged(self, text: str) -> list[str]:
-        """Tokens of a short text: join the best pair, the first of equals, until none is left."""
-        parts = list(text)
-        while True:
-            pairs = [(-self.scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:]))
-                     if a + b in self.scores]
-            if not pairs:
-                return parts
-            k = min(pairs)[1]
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
-
-    def _apart(self, left: str, right: str) -> bool:
-        return self.merged(left + right) == ([left, right] if left else [right])
-
     def __missing__(self, chunk: str) -> Sequence[int]:
         # last[k]: the last token of the first k characters; counts[k]: how many they have.
         last, counts, known, apart = [""], [0], 0, self.apart

@@ -214,6 +214,9 @@ def test_pieces_and_token_counts(documents, nothing, rows):
         model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = by_id(pieces.encode_documents(documents, vocabulary))
     assert all(row["lossless"] for row in encoded.values()) and len(encoded) == len(rows)
+    # SentencePiece takes the mark that stands for a space in its pieces for a space.
+    plain = {k: text or "" for k, text in rows.items() if "▁" not in (text or "")}
+    assert {k: encoded[k]["piece_ids"] for k in plain} == {k: model.encode(text) for k, text in plain.items()}
     counts = by_id(token_counts.count_tokens(documents, vocabulary, 50))
     for k, text in rows.items():
         text = text or ""
@@ -224,10 +227,20 @@ def test_pieces_and_token_counts(documents, nothing, rows):
     assert pieces.encode_documents(nothing, vocabulary).count() == 0
 
 
-def test_best_pieces_have_the_highest_score():
+def test_pieces_are_those_of_the_vocabulary():
+    model = sentencepiece.SentencePieceProcessor(
+        model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder = pieces.Encoder(piece_vocabulary())
+    for text in ("a thousand houses, and more", "  two  spaces\n\n\tTab", "日本語 🙂🙂 naïve x² .", "=" * 70 + "aaaaaaa", "\x00 <s> </s>"):
+        assert encoder.encode(text).tolist() == model.encode(text)
+
+
+def test_best_pairs_merge_first():
     vocabulary = pieces.Vocabulary("x", dict(a=0, b=1, ab=2, abc=3, c=4, bc=5),
                                    dict(a=-1.0, b=-1.0, ab=-3.0, abc=-9.0, c=-4.0, bc=-2.0), list(range(100, 356)))
-    assert np.frombuffer(pieces.Encoder(vocabulary)["abcx"], np.int32).tolist() == [0, 5, 100 + ord("x")]
+    encoder = pieces.Encoder(vocabulary)
+    assert np.frombuffer(encoder["abcx"], np.int32).tolist() == [3, 100 + ord("x")]
+    assert np.frombuffer(encoder["aabbc"], np.int32).tolist() == [0, 2, 5]
 
 
 def test_secrets(spark, nothing):
