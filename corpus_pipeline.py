@@ -33,8 +33,8 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    dropped = minhash.near_duplicates(docs).where("NOT kept").select("doc_id")
+    """One document of each group that shares four fifths of its five-word shingles."""
+    dropped = minhash.near_duplicates(docs, percent=80, size=5).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -28,12 +28,10 @@ from geospot.llm.store import stored
 from geospot.llm.words import scramble, shingles
 
 REGISTERS, MANTISSA = 256, 10
-#: 36 bands of 7 registers miss a pair of similarity 0.85 once in a million.
-BANDS, ROWS = 36, 7
+#: How often a pair that is just similar enough may share no band.
+MISSED = 1e-6
 #: Chance that registers of different minima agree: the same zeros (a third) and mantissa.
 COLLISION = 1 / 3 / (1 << MANTISSA)
-#: Five standard deviations of the estimated similarity near 0.85.
-MARGIN = 0.11
 #: For each empty bucket, the order in which it borrows from the others.
 BORROW = scramble(np.arange(REGISTERS ** 2, dtype=np.uint64) + np.uint64(1)).reshape(REGISTERS, REGISTERS)
 
@@ -53,12 +51,18 @@ def registers(found: np.ndarray) -> np.ndarray:
     return out
 
 
-def sketches(documents: DataFrame) -> DataFrame:
+def band_rows(percent: int) -> int:
+    """Registers in a band: as many as still find the pairs of this similarity."""
+    fit = [n for n in range(1, REGISTERS + 1) if (1 - (percent / 100) ** n) ** (REGISTERS // n) <= MISSED]
+    return max(fit, default=1)
+
+
+def sketches(documents: DataFrame, size: int = 3) -> DataFrame:
     """``doc_id, text_hash, n_shingles, set_a, set_b, registers`` of every row."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text.as_py()) for text in batch["text"]]
+            sets = [shingles(text.as_py(), size) for text in batch["text"]]
             marks = [np.array([scramble(s).sum(), scramble(~s).sum()], np.uint64).view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], batch["text_hash"], pa.array([len(s) for s in sets], pa.int64()),
@@ -78,18 +82,18 @@ def estimated(a: Column, b: Column) -> Column:
 
 
 @lru_cache(maxsize=64)
-def known_shingles(text: str) -> np.ndarray:
+def known_shingles(text: str, size: int) -> np.ndarray:
     """Shingles of a text that many pairs in a row contain."""
-    return shingles(text)
+    return shingles(text, size)
 
 
-def similar(percent: int) -> Column:
+def similar(percent: int, size: int = 3) -> Column:
     """Do the texts ``text_a`` and ``text_b`` have full sets that are similar enough?"""
     @F.pandas_udf("boolean")
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(a, b):
-            x, y = known_shingles(x), known_shingles(y)
+            x, y = known_shingles(x, size), known_shingles(y, size)
             both = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
@@ -97,14 +101,14 @@ def similar(percent: int) -> Column:
     return compare("text_a", "text_b")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, size: int = 3) -> DataFrame:
     """The pairs ``a, b`` whose texts are similar on their full sets."""
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").where(similar(percent)).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(similar(percent, size)).select("a", "b")
 
 
-def rare_shingle_pairs(texts: DataFrame, percent: int) -> DataFrame:
+def rare_shingle_pairs(texts: DataFrame, percent: int, size: int = 3) -> DataFrame:
     """Pairs of different components that may be similar: none that is gets lost.
 
     ``texts`` has ``node, component, text``.  Order all shingles from the rarest on.  Two
@@ -116,7 +120,7 @@ def rare_shingle_pairs(texts: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                sets = [shingles(text.as_py()) for text in part["text"]]
+                sets = [shingles(text.as_py(), size) for text in part["text"]]
                 sizes = np.array([len(s) for s in sets], np.int64)
                 rows = pa.array(np.repeat(np.arange(len(sets)), sizes))
                 yield pa.RecordBatch.from_arrays(
@@ -148,45 +152,50 @@ def rare_shingle_pairs(texts: DataFrame, percent: int) -> DataFrame:
     ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
-def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 85, size: int = 3) -> DataFrame:
     """For every row, the group of near-duplicates that it belongs to.
 
-    Two texts are linked when their sets of three-word shingles (A-Z in lower case; a
+    Two texts are linked when their sets of shingles of ``size`` words (A-Z in lower case; a
     shorter text is one shingle) have a Jaccard similarity of at least ``percent`` / 100.
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable
     over links) and ``kept`` (is it that one).  Texts without words, null ones too, and
     rows without an id are linked with nothing.  Rows that share an id are one document.
     """
-    made = stored(sketches(documents), "sketches")
+    made = stored(sketches(documents, size), "sketches")
     sets = ["set_a", "set_b", "n_shingles"]
     first = made.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*sets).agg(
         F.min(F.struct("doc_id", "text_hash", "registers")).alias("x"))
     nodes = stored(first.select(*sets, F.col("x.doc_id").alias("node"), "x.text_hash", "x.registers"), "sets")
 
-    keys = F.array(*(F.xxhash64(F.lit(k), F.slice("registers", k * ROWS + 1, ROWS)) for k in range(BANDS)))
+    width = band_rows(percent)
+    keys = F.array(*(F.xxhash64(F.lit(k), F.slice("registers", k * width + 1, width))
+                     for k in range(REGISTERS // width)))
     bands = nodes.select("node", F.explode(keys).alias("band"))
     crowded = stored(bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z"), "bands")
     members = stored(bands.join(crowded.select("band", "a"), "band"), "band-members")
     sketch = nodes.select("node", "n_shingles", "registers")
+    least = percent / 100
+    # Five standard deviations of the estimated similarity.
+    margin = 5 * (least * (1 - least) / REGISTERS) ** 0.5
     pairs = (
         members.where("a < node").select("a", F.col("node").alias("b")).distinct()
         .join(sketch.toDF("a", "n_a", "sketch_a"), "a").join(sketch.toDF("b", "n_b", "sketch_b"), "b")
         .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        .where(estimated(F.col("sketch_a"), F.col("sketch_b")) >= percent / 100 - MARGIN)
+        .where(estimated(F.col("sketch_a"), F.col("sketch_b")) >= least - margin)
         .select("a", "b")
     )
     involved = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "text_hash")
     texts = documents.select(F.col("doc_id").alias("node"), F.xxhash64("text").alias("text_hash"), "text")
     texts = stored(texts.join(involved, ["node", "text_hash"]).dropDuplicates(["node", "text_hash"]), "band-texts")
-    links = stored(confirmed(pairs, texts, percent), "links")
+    links = stored(confirmed(pairs, texts, percent, size), "links")
     groups = components(links)
 
     placed = members.join(groups, "node", "left").select(
         "node", "band", F.coalesce("component", "node").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 < c2")
     open_nodes = placed.join(apart, "band", "left_semi").select("node", "component").distinct()
-    rest = rare_shingle_pairs(texts.join(open_nodes, "node"), percent)
-    more = stored(confirmed(rest, texts, percent), "more-links")
+    rest = rare_shingle_pairs(texts.join(open_nodes, "node"), percent, size)
+    more = stored(confirmed(rest, texts, percent, size), "more-links")
     if not more.isEmpty():
         groups = components(links.union(more))
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from geospot.llm import (
     credentials,
     decontaminate,
@@ -125,6 +126,21 @@ def test_rare_shingles_find_every_similar_pair(spark):
     assert {tuple(r) for r in minhash.confirmed(pairs, table, 85).collect()} == expected
 
 
+def test_corpus_keeps_one_of_each_group(spark):
+    """Texts with more and more words appended: some are just similar enough, some just not."""
+    texts = {10 * k + more: sentence(k, 100, 10**6) + " " + sentence(k + 50, more, 10**6)
+             for k in range(1, 9) for more in (0, 12 + 2 * k)}
+    sets = {k: {tuple(w[i:i + 5]) for i in range(len(w) - 4)} for k, w in ((k, t.split()) for k, t in texts.items())}
+    dropped = {b for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert 0 < len(dropped) < 8
+    table = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    assert set(by_id(corpus_pipeline.one_of_each_group(spark, table, ""))) == set(texts) - dropped
+
+
+def test_bands_fit_the_similarity():
+    assert [minhash.band_rows(percent) for percent in (85, 80)] == [7, 5]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 130)] + [(7, k) for k in range(8, 40)] + [(3, 7), (3, 3)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
