@@ -97,7 +97,7 @@ def linked(found: DataFrame, scope: int = SCOPE) -> DataFrame:
     covering = F.coalesce(F.min(F.when(strong, F.col("start"))).over(
         by_start.rowsBetween(1, Window.unboundedFollowing)) < F.col("end"), F.lit(False))
     parts = found.withColumn("hidden", ~strong & (covered | covering)).where("NOT hidden").drop("hidden")
-    near = parts.select(*ROW, _named(F.col("part"), "role").alias("role"), F.col("start").alias("s"),
+    near = parts.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), _named(F.col("part"), "role").alias("role"), F.col("start").alias("s"),
                         F.col("end").alias("e"),
                         F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))).alias("block"))
     weak = parts.where(~strong).withColumn("block", F.explode(F.sequence(
@@ -109,8 +109,10 @@ def linked(found: DataFrame, scope: int = SCOPE) -> DataFrame:
     complete = F.lit(False)
     for k, part in enumerate(PARTS):
         complete = complete | ((F.col("part") == k) & (F.col("roles") == len(part.needs)))
+    # A row without an id has parts, too.
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     completed = (
-        weak.join(near, [*ROW, "block"])
+        weak.join(near.withColumnRenamed("block", "_block"), same & (F.col("block") == F.col("_block")))
         .where(needs & (F.col("s") < F.col("end") + scope) & (F.col("e") > F.col("start") - scope))
         .groupBy(*ROW, "part", "start", "end").agg(F.count_distinct("role").alias("roles"))
         .where(complete).drop("roles")

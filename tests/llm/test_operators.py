@@ -275,6 +275,8 @@ def test_secrets(spark, nothing):
         6: [("access", key)], 7: [],
     }
     assert credentials.find_secrets(nothing).count() == 0
+    without_id = spark.createDataFrame([(None, texts[5])], "doc_id bigint, text string")
+    assert by_id(credentials.find_secrets(without_id))[None]["secrets"] == found[5]["secrets"]
 
 
 @pytest.mark.parametrize("kind", ["quality", "toxic"])
