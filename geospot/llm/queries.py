@@ -13,10 +13,13 @@ from geospot.llm import (
     exact,
     labelled,
     lines,
+    manifest,
     minhash,
     pieces,
     quality,
     repeats,
+    search,
+    sharding,
     token_counts,
     toxicity,
 )
@@ -102,3 +105,20 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every text without the lines that many documents share."""
     return lines.drop_shared_lines(table(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash over all documents, with a proof for each of them."""
+    return manifest.manifest(table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents in eight shards, and where they would be with a ninth."""
+    tree = sharding.balanced(8)
+    return sharding.shard_documents(table(spark, data_dir, "documents"), tree, sharding.extended(tree, 8)).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
