@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from geospot.functions.timeparse import wall_micros
 from geospot.operators import zones
+from geospot.operators.nearest import nearest_join
 from geospot.operators.spatial_joins import RectangleKeys, distance_join
 from geospot.operators.versions import latest_by_key
-from geospot.plans.landmarks import valid_requests
-from geospot.plans.oracle_sql import REQUESTS_VALID, TRIPS_PARSED, finite, point_lat, point_lon, rectangles_valid
+from geospot.plans.landmarks import valid_landmarks, valid_requests
+from geospot.plans.oracle_sql import LANDMARKS_VALID, REQUESTS_VALID, TRIPS_PARSED, finite, point_lat, point_lon, rectangles_valid
 from geospot.sources import loaders
 from geospot.sources.tables import read_table
 
@@ -81,3 +82,26 @@ FROM asked r LEFT JOIN latest t
  AND sqrt((r.lon - t.lon) * (r.lon - t.lon) + (r.lat - t.lat) * (r.lat - t.lat)) <= 0.01
 GROUP BY r.request_id
 """
+
+#: Requests in one square from which they are spread over several tasks.
+HOT_SQUARE_ROWS = 100_000
+
+
+def nearest_landmarks(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` landmarks nearest to each ride request, as places to meet, however far they are."""
+    requests = valid_requests(spark, data_dir).select("request_id", "lon", "lat").dropDuplicates(["request_id"])
+    landmarks = valid_landmarks(spark, data_dir).select("point_id", "lon", "lat").dropDuplicates(["point_id"])
+    return nearest_join(requests, landmarks, k, "point_id", hot_key_rows=HOT_SQUARE_ROWS).select(
+        "request_id", "rank", "point_id", "dist")
+
+
+NEAREST_LANDMARKS_SQL = f"""
+WITH {REQUESTS_VALID}, {LANDMARKS_VALID},
+requests AS (SELECT request_id, any_value(lon) AS lon, any_value(lat) AS lat FROM requests_valid GROUP BY request_id),
+places AS (SELECT point_id, any_value(lon) AS lon, any_value(lat) AS lat FROM landmarks_valid GROUP BY point_id)
+SELECT r.request_id, row_number() OVER (PARTITION BY r.request_id ORDER BY
+         sqrt((r.lon - p.lon) * (r.lon - p.lon) + (r.lat - p.lat) * (r.lat - p.lat)), p.point_id) AS rank,
+       p.point_id, sqrt((r.lon - p.lon) * (r.lon - p.lon) + (r.lat - p.lat) * (r.lat - p.lat)) AS dist
+FROM requests r CROSS JOIN places p
+QUALIFY rank <= 3
+"""

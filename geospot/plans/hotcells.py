@@ -7,12 +7,14 @@ works on the sparse cube of occupied cells.  See ``geospot.operators.hotcells``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geospot.functions.timeparse import parse_pickup_time
 from geospot.grid import DAY_OF_YEAR_GRID, DEFAULT_GRID, FINE_GRID, Grid
-from geospot.operators import approx, clusters, demand
+from geospot.operators import approx, clusters, demand, trends
 from geospot.operators import hotcells as hc
 from geospot.operators.versions import latest_by_key
 from geospot.plans.oracle_sql import TRIPS_PARSED, project_scores_sql, trip_cube_sql
@@ -399,6 +401,63 @@ GROUP BY ALL
 """
 
 
+def hot_cell_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each place of the study area grows into a hot spot or fades over all dates."""
+    daily = trip_cell_daily_series(spark, data_dir).checkpoint()
+    # Dates with pickups are numbered from 1; a short list, one row for each date.
+    dates = daily.select("pickup_date").distinct().withColumn(
+        "z", F.row_number().over(Window.orderBy("pickup_date")).cast("bigint"))
+    n_dates = dates.count()
+    grid = replace(DEFAULT_GRID, z_min=1, z_max=max(n_dates, 1))
+    return trends.hot_spot_trends(daily.join(F.broadcast(dates), "pickup_date").select("x", "y", "z", "n"), grid)
+
+
+HOT_CELL_TRENDS_SQL = f"""
+WITH {TRIPS_PARSED}, {trip_cube_sql()},
+daily AS (
+  SELECT x, y, CAST(pickup_ts AS DATE) AS day, count(*) AS n
+  FROM cells WHERE x BETWEEN -7450 AND -7370 AND y BETWEEN 4050 AND 4090 GROUP BY ALL
+),
+dates AS (SELECT day, row_number() OVER (ORDER BY day) AS z FROM (SELECT DISTINCT day FROM daily)),
+size AS (SELECT count(*) AS d, 81 * 41 * count(*) AS cells FROM dates),
+m AS (
+  SELECT any_value(d) AS d, any_value(cells) AS cells, sum(n) / any_value(cells) AS mean,
+         sqrt(sum(n * n) / any_value(cells) - (sum(n) / any_value(cells)) * (sum(n) / any_value(cells))) AS s
+  FROM daily CROSS JOIN size
+),
+places AS (SELECT DISTINCT x, y FROM daily),
+-- Every day of every place, with the pickups and the number of cells of its block.
+blocks AS (
+  SELECT p.x, p.y, t.z, coalesce(sum(c.n), 0) AS total,
+         (least(p.x + 1, -7370) - greatest(p.x - 1, -7450) + 1) * (least(p.y + 1, 4090) - greatest(p.y - 1, 4050) + 1)
+         * (least(t.z + 1, any_value(size.d)) - greatest(t.z - 1, 1) + 1) AS w
+  FROM places p CROSS JOIN dates t CROSS JOIN size
+  LEFT JOIN (SELECT x, y, z, n FROM daily JOIN dates USING (day)) c
+    ON abs(c.x - p.x) <= 1 AND abs(c.y - p.y) <= 1 AND abs(c.z - t.z) <= 1
+  GROUP BY p.x, p.y, t.z
+),
+scored AS (
+  SELECT x, y, z, CASE WHEN s = 0 THEN 0 ELSE
+    (CAST(total AS DOUBLE) - mean * w) / (s * sqrt((cells * w - w * w) / (cells - 1))) END AS g
+  FROM blocks CROSS JOIN m
+),
+pairs AS (
+  SELECT a.x, a.y, CAST(sum(sign(b.g - a.g)) AS BIGINT) AS trend_s
+  FROM scored a JOIN scored b ON a.x = b.x AND a.y = b.y AND a.z < b.z GROUP BY ALL
+),
+ties AS (
+  SELECT x, y, sum(t * (t - 1) * (2 * t + 5)) AS ties FROM (SELECT x, y, g, count(*) AS t FROM scored GROUP BY ALL)
+  GROUP BY ALL
+),
+hot AS (SELECT x, y, count(*) FILTER (WHERE g > 1.96) AS n_hot_days FROM scored GROUP BY ALL),
+result AS (
+  SELECT x, y, n_hot_days, coalesce(trend_s, 0) AS trend_s, (d * (d - 1) * (2 * d + 5) - ties) / 18 AS v
+  FROM hot JOIN ties USING (x, y) LEFT JOIN pairs USING (x, y) CROSS JOIN m
+)
+SELECT x, y, n_hot_days, trend_s, CASE WHEN v > 0 THEN (trend_s - sign(trend_s)) / sqrt(v) END AS trend_z FROM result
+"""
+
+
 def hot_cell_clusters(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:
     """The ``k`` best-ranked cells grouped into clusters of touching cells.
 

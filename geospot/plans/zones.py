@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geospot.operators import filters, zones
+from geospot.operators.squares import demand_squares
 from geospot.plans.oracle_sql import REQUESTS_VALID, TRIPS_PARSED, rectangles_valid
 from geospot.plans.trips import parsed_trips
 from geospot.session import job_dir
@@ -227,3 +228,30 @@ FROM zones z LEFT JOIN requests_valid r
   ON r.lon BETWEEN z.xmin AND z.xmax AND r.lat BETWEEN z.ymin AND z.ymax
 GROUP BY z.zone_id
 """
+
+
+def equal_demand_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city cut into squares for dispatch, each with at most about one percent of all pickups."""
+    return demand_squares(_pickup_points(spark, data_dir), -74.5, 40.25, 1.0)
+
+
+EQUAL_DEMAND_ZONES_SQL = f"""
+WITH {TRIPS_PARSED},
+inside AS (
+  SELECT lon + 74.5 AS x, lat - 40.25 AS y FROM trips_parsed
+  WHERE point_ok AND lon >= -74.5 AND lon < -73.5 AND lat >= 40.25 AND lat < 41.25
+),
+total AS (SELECT count(*) AS t FROM inside),
+counts AS (
+  SELECT level, CAST(floor(x * 2 ** level) AS BIGINT) AS x, CAST(floor(y * 2 ** level) AS BIGINT) AS y, count(*) AS n
+  FROM inside CROSS JOIN generate_series(0, 12) AS l(level) GROUP BY ALL
+),
+split AS (SELECT level, x, y FROM counts CROSS JOIN total WHERE level < 12 AND n > t / 100),
+squares AS (
+  SELECT 0 AS level, 0 AS x, 0 AS y
+  UNION ALL SELECT level + 1, 2 * x + dx, 2 * y + dy FROM split CROSS JOIN range(2) AS a(dx) CROSS JOIN range(2) AS b(dy)
+)
+SELECT -74.5 + x / 2 ** level AS xmin, 40.25 + y / 2 ** level AS ymin, -74.5 + (x + 1) / 2 ** level AS xmax,
+       40.25 + (y + 1) / 2 ** level AS ymax, coalesce(n, 0) AS n
+FROM (SELECT * FROM squares ANTI JOIN split USING (level, x, y)) LEFT JOIN counts USING (level, x, y)
+"""
