@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,16 +108,16 @@ def distance_query_km(
     return out.withColumn(distance_col, dist) if distance_col else out
 
 
-def count_matches(named: dict[str, DataFrame]) -> DataFrame:
+def count_matches(named: dict[str, DataFrame], weight_col: str | None = None) -> DataFrame:
     """``query, n_rows``: the row count of each named result, one job per result.
 
+    A result with the column ``weight_col`` stands for more rows than it has: each counts
+    that many times.  So a join can be counted from distinct locations, without its pairs.
     Counting runs on the executors; only one number per result reaches the driver
     side of the union.
     """
-    from functools import reduce
-
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("query"), "n_rows")
-        for name, df in named.items()
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    parts = []
+    for name, df in named.items():
+        n = F.coalesce(F.sum(weight_col), F.lit(0)).cast("bigint") if weight_col in df.columns else F.count(F.lit(1))
+        parts.append(df.agg(n.alias("n_rows")).select(F.lit(name).alias("query"), "n_rows"))
+    return reduce(DataFrame.unionByName, parts)

@@ -16,6 +16,10 @@ from geospot.sources import loaders
 from geospot.sources.tables import read_table, table_path
 
 
+#: Landmarks in one cell from which a join spreads them over several tasks.
+HOT_CELL_ROWS = 10_000
+
+
 def valid_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = loaders.parse_landmarks(read_table(spark, data_dir, "landmarks"), reasons=False)
     return parsed.where(F.col("point_ok")).select(*loaders.LANDMARK_COLUMNS)
@@ -149,7 +153,8 @@ def distance_join(spark: SparkSession, data_dir: str, distance: float = 0.1) ->
     """All ordered pairs of landmark rows within planar ``distance`` (self-join)."""
     left, right = _pair_sides(valid_landmarks(spark, data_dir))
     pairs = spatial_joins.distance_join(
-        left, right, distance, lon="lon_l", lat="lat_l", right_lon="lon_r", right_lat="lat_r"
+        left, right, distance, lon="lon_l", lat="lat_l", right_lon="lon_r", right_lat="lat_r",
+        hot_key_rows=HOT_CELL_ROWS,
     )
     return pairs.select("point_id_left", "point_left", "point_id_right", "point_right")
 
@@ -190,7 +195,8 @@ def distance_join_km(spark: SparkSession, data_dir: str, km: float = 10.0) -> Da
     """All ordered pairs of landmark rows within ``km`` kilometres (haversine)."""
     left, right = _pair_sides(valid_landmarks(spark, data_dir))
     pairs = spatial_joins.distance_join_km(
-        left, right, km, lon="lon_l", lat="lat_l", right_lon="lon_r", right_lat="lat_r"
+        left, right, km, lon="lon_l", lat="lat_l", right_lon="lon_r", right_lat="lat_r",
+        hot_key_rows=HOT_CELL_ROWS,
     )
     return pairs.select("point_id_left", "point_left", "point_id_right", "point_right", "km")
 
@@ -323,14 +329,21 @@ def approx_distance_join_count(spark: SparkSession, data_dir: str, distance: flo
 
 def count_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the four spatial queries on their default parameters:
-    range, range join, distance and distance join over landmarks and postal areas."""
+    range, range join, distance and distance join over landmarks and postal areas.
+
+    Both joins are counted from distinct locations and how often they occur."""
+    spots = spatial_joins.weighted_points(valid_landmarks(spark, data_dir))
+    areas = valid_areas(spark, data_dir).select("xmin", "ymin", "xmax", "ymax")
+    others = spots.toDF("other_lon", "other_lat", "other_w")
+    near = spatial_joins.distance_join(spots, others, 0.1, right_lon="other_lon", right_lat="other_lat")
     return filters.count_matches(
         {
             "rangequery": range_query(spark, data_dir),
-            "rangejoinquery": range_join(spark, data_dir),
+            "rangejoinquery": spatial_joins.range_join(areas, spots).select("w"),
             "distancequery": distance_query(spark, data_dir),
-            "distancejoinquery": distance_join(spark, data_dir),
-        }
+            "distancejoinquery": near.select((F.col("w") * F.col("other_w")).alias("w")),
+        },
+        weight_col="w",
     )
 
 

@@ -12,8 +12,10 @@ text; with ``"drop"`` bad rows are left out, with ``"keep"`` they stay.  The err
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,33 @@ def _check(on_invalid: str) -> None:
 
 
 #: Values that hold the separator, quotes or line breaks are quoted, quotes doubled.
-_QUOTED = {"header": False, "multiLine": True, "escape": '"'}
+_QUOTED = {"header": False, "escape": '"'}
+
+
+def _read_records(spark: SparkSession, path: str, sep: str, schema: str) -> DataFrame:
+    """Records of one text file or a folder of them, with the columns that folder names give.
+
+    A file can only be read by many tasks if every line is a record.  A line with an odd
+    number of quotes tells that a quoted value goes on in the next one, so a first pass looks
+    for such lines, and just the files that have them are read in one piece each.
+    """
+    lines = spark.read.text(path)
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    found = lines.where(quotes % 2 == 1).select("_metadata.file_path").distinct().collect()
+    options = {"schema": schema, "sep": sep, **_QUOTED}
+    if not found:
+        return spark.read.csv(path, **options)
+    # Spark writes the start of a path with one slash here and with several there.
+    broken = {re.sub(r":/+", ":/", row[0]) for row in found}
+    files: dict[bool, list[str]] = {True: [], False: []}
+    for name in lines.inputFiles():
+        files[re.sub(r":/+", ":/", name) in broken].append(unquote(name))
+    if not files[False]:
+        return spark.read.csv(path, multiLine=True, **options)
+    # Names of sub-folders are columns only below a given base.
+    reader = spark.read.option("basePath", path) if len(lines.columns) > 1 else spark.read
+    return reader.csv(files[True], multiLine=True, **options).unionByName(
+        reader.csv(files[False], multiLine=False, **options))
 
 
 def _apply(df: DataFrame, ok: Column, message: Column, on_invalid: str) -> DataFrame:
@@ -44,7 +72,7 @@ def _apply(df: DataFrame, ok: Column, message: Column, on_invalid: str) -> DataF
 def read_points(spark: SparkSession, path: str, on_invalid: str = "error") -> DataFrame:
     """``point, lon, lat`` from a headerless file with one point per line."""
     _check(on_invalid)
-    raw = spark.read.csv(path, sep="\t", schema="point STRING", **_QUOTED)
+    raw = _read_records(spark, path, "\t", "point STRING")
     parsed = loaders.with_point(raw, "point")
     msg = F.concat(F.lit("invalid point: "), F.coalesce(F.col("point"), F.lit("null")))
     return _apply(parsed, F.col("point_ok"), msg, on_invalid).select("point", "lon", "lat")
@@ -53,7 +81,7 @@ def read_points(spark: SparkSession, path: str, on_invalid: str = "error") -> Da
 def read_rectangles(spark: SparkSession, path: str, on_invalid: str = "error") -> DataFrame:
     """``rectangle, xmin, ymin, xmax, ymax`` from a headerless file, one per line."""
     _check(on_invalid)
-    raw = spark.read.csv(path, sep="\t", schema="rectangle STRING", **_QUOTED)
+    raw = _read_records(spark, path, "\t", "rectangle STRING")
     parsed = loaders.with_rectangle(raw)
     msg = F.concat(F.lit("invalid rectangle: "), F.coalesce(F.col("rectangle"), F.lit("null")))
     return _apply(parsed, F.col("rect_ok"), msg, on_invalid).select(
@@ -77,7 +105,7 @@ def read_trips(
     """
     _check(on_invalid)
     # A declared schema: the first line of a file may be short.
-    raw = spark.read.csv(path, sep=";", schema=", ".join(f"_c{i} STRING" for i in range(6)), **_QUOTED)
+    raw = _read_records(spark, path, ";", ", ".join(f"_c{i} STRING" for i in range(6)))
     folders = raw.columns[6:]
     trips = raw.select(F.col("_c1").alias("pickup_time"), F.col("_c5").alias("pickup_point"), *folders)
     parsed = loaders.parse_taxi_trips(trips, reasons=False)
@@ -160,6 +188,6 @@ def write_report(df: DataFrame, path: str, schema: str, order_by: Sequence[str |
     """
     write_rows(df, path, order_by=order_by, drop=drop)
     return df.sparkSession.read.csv(
-        path, schema=schema, **_QUOTED,
+        path, schema=schema, multiLine=True, **_QUOTED,
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     )
