@@ -81,15 +81,15 @@ def attach(nodes: DataFrame, parents: DataFrame, span: int) -> DataFrame:
         *(nodes[name] for name in nodes.columns), F.concat(F.array(siblings), "_path").alias("path"), "subroot")
 
 
-def paths(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame) -> DataFrame:
+def paths(leaves: DataFrame, levels: list[DataFrame], go_on: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``leaves`` with ``path``, the siblings of every node on the way up, and ``subroot``.
 
-    ``tops`` has ``tree, path, subroot``: how the way goes on from each tree's root.
+    ``go_on`` adds both to the roots of the trees: how the way goes on from there.
     """
     found = None
     for depth in range(len(levels), -1, -1):
         nodes = levels[depth - 1] if depth else leaves
-        ended = nodes.where("high - low = total").join(tops, "tree").select(*nodes.columns, "path", "subroot")
+        ended = go_on(nodes.where("high - low = total")).select(*nodes.columns, "path", "subroot")
         found = ended if found is None else ended.union(attach(nodes, found, WIDTH ** (depth + 1)))
     return found
 
@@ -122,11 +122,10 @@ def manifest(documents: DataFrame) -> DataFrame:
     upper = grow(sources)
     top = roots([sources, *upper]).first()
     root = F.lit(top["hash"] if top else None).cast("string")
-    start = documents.sparkSession.range(1).select(
-        F.lit("").alias("tree"), F.array().cast(PATH).alias("path"), F.lit("").alias("subroot"))
-    tops = stored(paths(sources, upper, start).select(
+    ended = {"path": F.array().cast(PATH), "subroot": F.lit("")}
+    tops = stored(paths(sources, upper, lambda nodes: nodes.withColumns(ended)).select(
         F.col("source").alias("tree"), "path", F.col("hash").alias("subroot")), "manifest-tops")
-    return paths(leaves, levels, tops).select(
+    return paths(leaves, levels, lambda nodes: nodes.join(tops, "tree")).select(
         "doc_id", F.col("hash").alias("leaf"), "subroot", root.alias("root"),
         F.sha2(F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), ""), 256)
         .alias("proof_sha256"),
