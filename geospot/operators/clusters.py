@@ -32,21 +32,21 @@ def touching_edges(cells: DataFrame, id_col: str) -> DataFrame:
     )
 
 
-def touching_clusters(cells: DataFrame, id_col: str = "rank") -> DataFrame:
-    """Cells with ``cluster`` (smallest id in their component) and ``cluster_size``.
+def connected(edges: DataFrame) -> DataFrame:
+    """``node, label``: the smallest node that each node is linked to through any chain.
 
-    ``cells`` holds ``x, y, z`` and a unique, orderable ``id_col``.
+    ``edges`` (``src, dst``) names each link in both directions, and each node with itself.
     """
-    edges = touching_edges(cells, id_col).checkpoint()
-    labels = cells.select(F.col(id_col).alias("node"), F.col(id_col).alias("label")).checkpoint()
+    edges = edges.checkpoint()
+    labels = edges.where("src = dst").select(F.col("src").alias("node"), F.col("src").alias("label")).checkpoint()
     while True:
         neighbour_min = (
             edges.join(labels, edges["src"] == labels["node"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("label"))
         )
-        # Pointer jump: a cell's label is a cell of the same component, so that
-        # cell's label is a valid (and often smaller) label too.
+        # Pointer jump: a node's label is a node of the same component, so that
+        # node's label is a valid (and often smaller) label too.
         via = neighbour_min.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
         proposed = (
             neighbour_min.join(via, neighbour_min["label"] == via["via"], "left")
@@ -62,7 +62,15 @@ def touching_clusters(cells: DataFrame, id_col: str = "rank") -> DataFrame:
         )
         labels = proposed
         if changed == 0:
-            break
+            return labels
+
+
+def touching_clusters(cells: DataFrame, id_col: str = "rank") -> DataFrame:
+    """Cells with ``cluster`` (smallest id in their component) and ``cluster_size``.
+
+    ``cells`` holds ``x, y, z`` and a unique, orderable ``id_col``.
+    """
+    labels = connected(touching_edges(cells, id_col))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         cells.join(labels, cells[id_col] == labels["node"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geospot.functions.timeparse import parse_pickup_time
 from geospot.grid import DAY_OF_YEAR_GRID, DEFAULT_GRID, FINE_GRID, Grid
-from geospot.operators import approx, clusters, demand, trends
+from geospot.operators import approx, clusters, demand, significance, trends
 from geospot.operators import hotcells as hc
 from geospot.operators.versions import latest_by_key
 from geospot.plans.oracle_sql import TRIPS_PARSED, project_scores_sql, trip_cube_sql
@@ -401,6 +401,17 @@ GROUP BY ALL
 """
 
 
+def significant_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cells that are hot beyond chance, although every cell of the grid is tested."""
+    scored = hc.standard_scores(trip_cube(spark, data_dir)).checkpoint()
+    return significance.significant_cells(scored, N_DEFAULT).select("x", "y", "z", "n", "g_score")
+
+
+def hot_cluster_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outline of each hot area on each day, in hundredths of a degree."""
+    return significance.cluster_outlines(significant_hot_cells(spark, data_dir).select("x", "y", "z"))
+
+
 def hot_cell_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each place of the study area grows into a hot spot or fades over all dates."""
     daily = trip_cell_daily_series(spark, data_dir).checkpoint()

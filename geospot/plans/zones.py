@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geospot.operators import filters, zones
 from geospot.operators.squares import demand_squares
+from geospot.operators.stands import dense_groups
 from geospot.plans.oracle_sql import REQUESTS_VALID, TRIPS_PARSED, rectangles_valid
 from geospot.plans.trips import parsed_trips
 from geospot.session import job_dir
@@ -255,3 +256,9 @@ SELECT -74.5 + x / 2 ** level AS xmin, 40.25 + y / 2 ** level AS ymin, -74.5 + (
        40.25 + (y + 1) / 2 ** level AS ymax, coalesce(n, 0) AS n
 FROM (SELECT * FROM squares ANTI JOIN split USING (level, x, y)) LEFT JOIN counts USING (level, x, y)
 """
+
+
+def taxi_stands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places in the city where cabs habitually pick people up, with the squares and pickups of each."""
+    inside = F.col("lon").between(-74.5, -73.7) & F.col("lat").between(40.5, 40.9)
+    return dense_groups(_pickup_points(spark, data_dir).where(inside))
