@@ -21,7 +21,11 @@ from geospot.llm.words import powers, scramble
 
 BUCKET_BITS = 18
 SIZES = (4, 5)
-DIMENSIONS = 4
+DIMENSIONS = 2
+#: Evidence that a subword may have by chance.
+LEAST_EVIDENCE = 5.0
+#: How strongly vectors are held near 0, those without much evidence above all.
+PENALTY = 0.01
 BASE = 0x100000001B3
 
 
@@ -85,66 +89,116 @@ def chances(logits: np.ndarray) -> np.ndarray:
     return grown / grown.sum(1, keepdims=True)
 
 
-def fit(texts: list[str | None], labels: np.ndarray, steps: int = 25) -> ToxicityModel:
+class Bags:
+    """Labelled texts as bags of words, and words as bags of subwords, to train on any part of them."""
+
+    def __init__(self, texts: list[str | None], labels: np.ndarray) -> None:
+        words, numbers, owner = bags(texts)
+        self.labels, self.n_words, self.n_texts = labels, len(words), len(texts)
+        # Each distinct word of each text, with its share of the text.
+        pairs, times = np.unique(owner * max(len(words), 1) + numbers, return_counts=True)
+        self.owner, self.number = np.divmod(pairs, max(len(words), 1))
+        self.part = times / np.bincount(self.owner, times, len(texts))[self.owner]
+        self.bucket, self.word = subwords(words) if words else (np.empty(0, np.int64),) * 2
+        self.per_word = np.bincount(self.word, minlength=len(words))
+        # The distinct subwords of each text.
+        order = np.argsort(self.word, kind="stable")
+        first = np.searchsorted(self.word[order], np.arange(len(words) + 1))
+        start, size = first[self.number], self.per_word[self.number]
+        places = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+        held = np.unique(np.repeat(self.owner, size) << BUCKET_BITS | self.bucket[order][places])
+        self.holder, self.held = held >> BUCKET_BITS, held & (1 << BUCKET_BITS) - 1
+
+    def evidence(self, trained: np.ndarray) -> np.ndarray:
+        """How surely each subword goes with one class: twice the log-likelihood ratio of its texts."""
+        size, toxic = 1 << BUCKET_BITS, trained & (self.labels == 1)
+        found = [np.bincount(self.held, rows[self.holder], size) for rows in (trained & ~toxic, toxic)]
+        total, out = found[0] + found[1], np.zeros(size)
+        for some, rows in zip(found, (trained & ~toxic, toxic)):
+            share = rows.sum() / trained.sum()
+            for n, expected in ((some, total * share), (rows.sum() - some, (trained.sum() - total) * share)):
+                out += 2 * np.where(n > 0, n * np.log(np.maximum(n, 1) / np.maximum(expected, 1e-9)), 0)
+        return out
+
+    def train(self, trained: np.ndarray, steps: int = 12) -> np.ndarray:
+        """The logit of each subword after training vectors and softmax on some texts.
+
+        A subword moves the more, the surer it goes with one class; one that may do so by
+        chance stays at 0.  So few labels, which chance fits with rare words, still teach.
+        """
+        size, share = 1 << BUCKET_BITS, float(self.labels[trained].mean()) if trained.any() else 0.0
+        sure = np.maximum(self.evidence(trained) - LEAST_EVIDENCE, 0) if 0 < share < 1 else np.zeros(size)
+        used = sure[self.bucket] > 0
+        if not used.any():
+            return np.zeros(size, np.float32)
+        buckets, bucket = np.unique(self.bucket[used], return_inverse=True)
+        word, sure = self.word[used], sure[buckets] / sure.max()
+        per_word = np.maximum(self.per_word, 1)
+
+        def forward(vectors: np.ndarray) -> np.ndarray:
+            means = [np.bincount(word, v[bucket], self.n_words) / per_word for v in vectors]
+            return np.stack([np.bincount(self.owner, self.part * m[self.number], self.n_texts) for m in means], 1)
+
+        def backward(slopes: np.ndarray) -> np.ndarray:
+            words = [np.bincount(self.number, self.part * slopes[self.owner, k], self.n_words) / per_word
+                     for k in range(DIMENSIONS)]
+            return np.stack([np.bincount(bucket, w[word], len(buckets)) for w in words])
+
+        # How much each subword can move the texts.
+        reach = np.bincount(bucket, (np.bincount(self.number, self.part ** 2, self.n_words) / per_word ** 2)[word])
+        held_back = PENALTY * reach.mean() / sure
+        softmax, bias = np.random.default_rng(0).normal(0, 1.0, (2, DIMENSIONS)), np.log([1 - share, share])
+        vectors, hidden = np.zeros((DIMENSIONS, len(buckets))), np.zeros((self.n_texts, DIMENSIONS))
+        target = np.stack([self.labels == 0, self.labels == 1], 1).astype(float)
+        for _ in range(steps):
+            logits = hidden @ softmax.T + bias
+            wrong = (target - chances(logits)) * trained[:, None]
+            step = (backward(wrong @ softmax) - held_back * vectors) / (reach + held_back)
+            moved = forward(step)
+            change, length = moved @ softmax.T, 0.0
+            for _ in range(20):  # Newton's method for the best length of this step
+                p = chances(logits + length * change)
+                rise = ((target - p) * change)[trained].sum() - (held_back * step * (vectors + length * step)).sum()
+                bend = ((p * change ** 2).sum(1) - (p * change).sum(1) ** 2)[trained].sum()
+                length += 0.7 * rise / (bend + (held_back * step ** 2).sum() + 1e-12)
+            vectors, hidden = vectors + length * step, hidden + length * moved
+            wrong = (target - chances(hidden @ softmax.T + bias)) * trained[:, None]
+            softmax += wrong.T @ hidden / ((hidden ** 2).sum() + 1e-9)
+            bias += wrong.sum(0) / trained.sum()
+        out = np.zeros(size, np.float32)
+        out[buckets] = (softmax[1] - softmax[0]) @ vectors
+        return out
+
+
+def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
     """Train on texts with labels 0 and 1.  With one kind only, every text scores their share.
 
-    A fifth of the texts is kept from the training and turns the scores into probabilities.
+    Scores become probabilities by cross-fitting: each fifth of either class is scored by a
+    model that was trained on the rest.  Neighbours in ``texts`` fall into the same fifth.
     """
-    size, share = 1 << BUCKET_BITS, float(labels.mean()) if len(labels) else 0.5
-    words, numbers, owner = bags(texts)
-    if share in (0.0, 1.0) or not words:
-        return ToxicityModel(np.zeros(size, np.float32), 0.0, {0.0: -30.0, 1.0: 30.0}.get(share, 0.0))
-    buckets, word = subwords(words)
-    per_word = np.bincount(word, minlength=len(words))
-    # Each distinct word of each text, with its share of the text.
-    pairs, times = np.unique(owner * len(words) + numbers, return_counts=True)
-    owner, numbers = np.divmod(pairs, len(words))
-    part = times / np.bincount(owner, times, len(texts))[owner]
-
-    def forward(vectors: np.ndarray) -> np.ndarray:
-        means = [np.bincount(word, v[buckets], len(words)) / per_word for v in vectors]
-        return np.stack([np.bincount(owner, part * m[numbers], len(texts)) for m in means], 1)
-
-    def backward(slopes: np.ndarray) -> np.ndarray:
-        by_word = [np.bincount(numbers, part * slopes[owner, k], len(words)) / per_word for k in range(DIMENSIONS)]
-        return np.stack([np.bincount(buckets, w[word], size) for w in by_word])
-
-    trained = np.arange(len(texts)) % 5 > 0 if len(texts) >= 50 else np.ones(len(texts), bool)
-    # How much each subword can move the texts; one seen in a few texts only should move little.
-    reach = np.bincount(buckets, (np.bincount(numbers, part ** 2, len(words)) / per_word ** 2)[word], size)
-    reach += 1000 * np.mean(part ** 2) / np.mean(per_word) ** 2
-    random = np.random.default_rng(0)
-    vectors, hidden = np.zeros((DIMENSIONS, size)), np.zeros((len(texts), DIMENSIONS))
-    softmax, bias = random.normal(0, 1.0, (2, DIMENSIONS)), np.log([1 - share, share])
-    target = np.stack([labels == 0, labels == 1], 1).astype(float)
-    for _ in range(steps):
-        logits = hidden @ softmax.T + bias
-        wrong = (target - chances(logits)) * trained[:, None]
-        step = backward(wrong @ softmax) / reach
-        moved = forward(step)
-        change, length = moved @ softmax.T, 0.0
-        for _ in range(20):  # Newton's method for the best length of this step
-            p = chances(logits + length * change)
-            rise = ((target - p) * change)[trained].sum()
-            bend = ((p * change ** 2).sum(1) - (p * change).sum(1) ** 2)[trained].sum()
-            length += np.clip(rise / (bend + 1e-9), -1, 1) / (np.abs(change).max() + 1e-12)  \
-                if bend < 1e-9 else rise / bend * 0.7
-        vectors, hidden = vectors + length * step, hidden + length * moved
-        wrong = (target - chances(hidden @ softmax.T + bias)) * trained[:, None]
-        softmax += wrong.T @ hidden / ((hidden ** 2).sum() + 1e-9)
-        bias += wrong.sum(0) / trained.sum()
-    model = ToxicityModel(((softmax[1] - softmax[0]) @ vectors).astype(np.float32), 1.0, 0.0)
-    raw = model.raw(texts)
+    share = float(labels.mean()) if len(labels) else 0.5
+    if share in (0.0, 1.0) or not len(labels):
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, {0.0: -30.0, 1.0: 30.0}.get(share, 0.0))
+    known, fifth = Bags(texts, labels), np.zeros(len(labels), int)
+    for kind in (0, 1):
+        rows = np.flatnonzero(labels == kind)
+        fifth[rows] = np.arange(len(rows)) * 5 // len(rows)
+    raw = np.zeros(len(labels))
+    for part in range(5):
+        rows = np.flatnonzero(fifth == part)
+        raw[rows] = ToxicityModel(known.train(fifth != part), 1.0, 0.0).raw([texts[k] for k in rows])
     spread = raw.std() + 1e-12
-    checked = ~trained if len(set(labels[~trained])) == 2 else trained
-    slope, model.offset = logistic_fit(raw[checked] / spread, labels[checked])
-    model.slope = slope / spread
-    return model
+    slope, offset = logistic_fit(raw / spread, labels)
+    return ToxicityModel(known.train(np.ones(len(labels), bool)), slope / spread, offset)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 4_000) -> ToxicityModel:
-    """Learn from up to ``max_rows`` documents with a label in ``toxic`` (1: toxic)."""
-    rows = labelled_sample(documents, labels, "toxic", max_rows).toArrow()
+    """Learn from up to ``max_rows`` documents with a label in ``toxic`` (1: toxic).
+
+    The texts are sorted first, so the model does not depend on how rows are partitioned.
+    """
+    rows = labelled_sample(documents, labels, "toxic", max_rows).toArrow().sort_by(
+        [("text", "ascending"), ("label", "ascending")])
     return fit(rows["text"].to_pylist(), rows["label"].to_numpy())
 
 

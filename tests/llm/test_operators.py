@@ -306,3 +306,25 @@ def test_classifiers_on_held_out_texts(spark, kind):
     # Without labels nothing is known.
     fit = quality.fit_quality if kind == "quality" else toxicity.fit_toxicity
     assert fit(table, labels.limit(0)).offset == 0
+
+
+def rude(seed: int, insults: int) -> str:
+    """A made-up text with some invented swear words in it, spelled in different ways."""
+    choose = random.Random(seed)
+    text = sentence(seed, 150).split()
+    for _ in range(insults):
+        text[choose.randrange(150)] = choose.choice(["gromblik", "Zarfnod", "plimquat"]) + choose.choice(["", "", "s", "!!", "y"])
+    return " ".join(text)
+
+
+def test_toxicity_learns_from_few_labels_alike_for_any_partitioning(spark):
+    """Twenty toxic texts among two hundred, each with three bad words in 150."""
+    texts = {k: rude(k, 3 if k % 11 == 0 else 0) for k in range(660)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    known = spark.createDataFrame([(k, int(k % 11 == 0)) for k in range(220)], "doc_id bigint, toxic int")
+    scores = [dict(toxicity.score_toxicity(rows, toxicity.fit_toxicity(rows, known)).collect())
+              for rows in (table.repartition(1), table.repartition(7))]
+    assert scores[0] == scores[1]
+    new = [(k % 11 == 0, scores[0][k] >= 0.7) for k in range(220, 660)]
+    assert sum(toxic and found for toxic, found in new) >= 36  # of 40
+    assert sum(found and not toxic for toxic, found in new) <= 4
