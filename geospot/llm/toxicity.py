@@ -90,38 +90,46 @@ def chances(logits: np.ndarray) -> np.ndarray:
 
 
 class Bags:
-    """Labelled texts as bags of words, and words as bags of subwords, to train on any part of them."""
+    """Labelled texts as bags of words, and words as bags of subwords, in some ``parts`` to train on."""
 
-    def __init__(self, texts: list[str | None], labels: np.ndarray) -> None:
+    def __init__(self, texts: list[str | None], labels: np.ndarray, parts: np.ndarray) -> None:
         words, numbers, owner = bags(texts)
-        self.labels, self.n_words, self.n_texts = labels, len(words), len(texts)
+        self.labels, self.parts, self.n_words, self.n_texts = labels, parts, len(words), len(texts)
         # Each distinct word of each text, with its share of the text.
         pairs, times = np.unique(owner * max(len(words), 1) + numbers, return_counts=True)
         self.owner, self.number = np.divmod(pairs, max(len(words), 1))
         self.part = times / np.bincount(self.owner, times, len(texts))[self.owner]
         self.bucket, self.word = subwords(words) if words else (np.empty(0, np.int64),) * 2
-        self.per_word = np.bincount(self.word, minlength=len(words))
-        # The distinct subwords of each text.
         order = np.argsort(self.word, kind="stable")
-        first = np.searchsorted(self.word[order], np.arange(len(words) + 1))
-        start, size = first[self.number], self.per_word[self.number]
-        places = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
-        held = np.unique(np.repeat(self.owner, size) << BUCKET_BITS | self.bucket[order][places])
-        self.holder, self.held = held >> BUCKET_BITS, held & (1 << BUCKET_BITS) - 1
+        self.bucket, self.word = self.bucket[order].astype(np.int32), self.word[order].astype(np.int32)
+        self.per_word = np.bincount(self.word, minlength=len(words))
+        # How many texts of each part and class hold each subword; a few texts at a time.
+        self.held = np.zeros((parts.max() + 1, 2, 1 << BUCKET_BITS), np.int32)
+        ends = np.cumsum(self.per_word)
+        for text in range(len(texts)):
+            own = self.number[slice(*np.searchsorted(self.owner, (text, text + 1)))]
+            size = self.per_word[own]
+            places = np.arange(size.sum()) + np.repeat(ends[own] - np.cumsum(size), size)
+            self.held[parts[text], labels[text], np.unique(self.bucket[places])] += 1
 
     def evidence(self, trained: np.ndarray) -> np.ndarray:
         """How surely each subword goes with one class: twice the log-likelihood ratio of its texts."""
-        size, toxic = 1 << BUCKET_BITS, trained & (self.labels == 1)
-        found = [np.bincount(self.held, rows[self.holder], size) for rows in (trained & ~toxic, toxic)]
-        total, out = found[0] + found[1], np.zeros(size)
-        for some, rows in zip(found, (trained & ~toxic, toxic)):
-            share = rows.sum() / trained.sum()
-            for n, expected in ((some, total * share), (rows.sum() - some, (trained.sum() - total) * share)):
+        found = self.held[np.unique(self.parts[trained])].sum(0)
+        total, out = found.sum(0), np.zeros(1 << BUCKET_BITS)
+        for kind in (0, 1):
+            rows = (self.labels[trained] == kind).sum()
+            share = rows / trained.sum()
+            for n, expected in ((found[kind], total * share), (rows - found[kind], (trained.sum() - total) * share)):
                 out += 2 * np.where(n > 0, n * np.log(np.maximum(n, 1) / np.maximum(expected, 1e-9)), 0)
         return out
 
+    def raw(self, logits: np.ndarray) -> np.ndarray:
+        """The score of each text, as a model with these logits gives it."""
+        words = np.bincount(self.word, logits[self.bucket], self.n_words) / np.maximum(self.per_word, 1)
+        return np.bincount(self.owner, self.part * words[self.number], self.n_texts)
+
     def train(self, trained: np.ndarray, steps: int = 12) -> np.ndarray:
-        """The logit of each subword after training vectors and softmax on some texts.
+        """The logit of each subword after training vectors and softmax on whole parts of the texts.
 
         A subword moves the more, the surer it goes with one class; one that may do so by
         chance stays at 0.  So few labels, which chance fits with rare words, still teach.
@@ -179,14 +187,13 @@ def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
     share = float(labels.mean()) if len(labels) else 0.5
     if share in (0.0, 1.0) or not len(labels):
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, {0.0: -30.0, 1.0: 30.0}.get(share, 0.0))
-    known, fifth = Bags(texts, labels), np.zeros(len(labels), int)
+    fifth = np.zeros(len(labels), int)
     for kind in (0, 1):
         rows = np.flatnonzero(labels == kind)
         fifth[rows] = np.arange(len(rows)) * 5 // len(rows)
-    raw = np.zeros(len(labels))
+    known, raw = Bags(texts, labels, fifth), np.zeros(len(labels))
     for part in range(5):
-        rows = np.flatnonzero(fifth == part)
-        raw[rows] = ToxicityModel(known.train(fifth != part), 1.0, 0.0).raw([texts[k] for k in rows])
+        raw[fifth == part] = known.raw(known.train(fifth != part))[fifth == part]
     spread = raw.std() + 1e-12
     slope, offset = logistic_fit(raw / spread, labels)
     return ToxicityModel(known.train(np.ones(len(labels), bool)), slope / spread, offset)
