@@ -6,17 +6,20 @@ the job splits counts by date, hour or month; then the time must be valid too.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geospot.operators import filters, zones
+from geospot.operators.clustered import lookup_clustered, write_clustered
 from geospot.operators.squares import demand_squares
 from geospot.operators.stands import dense_groups
 from geospot.plans.oracle_sql import REQUESTS_VALID, TRIPS_PARSED, rectangles_valid
 from geospot.plans.trips import parsed_trips
-from geospot.session import job_dir
+from geospot.session import job_dir, shared_dir
 from geospot.sources import loaders
 from geospot.sources.csv_io import write_report
 from geospot.sources.tables import read_table, table_path
@@ -196,6 +199,30 @@ WHERE point_ok AND lon BETWEEN -74.0 AND -73.97 AND lat BETWEEN 40.74 AND 40.77
 """
 
 
+def range_query_clustered(
+    spark: SparkSession, data_dir: str, rectangle: str = "-74.0,40.74,-73.97,40.77",
+    first: dt.date = dt.date(2009, 2, 9), last: dt.date = dt.date(2009, 2, 15), store: str | None = None,
+) -> DataFrame:
+    """Pickups in a small area and period, from a store that keeps near trips together.
+
+    Without a ``store`` written earlier, all valid trips are first stored in a new folder
+    under ``spark.checkpoint.dir``.
+    """
+    if store is None:
+        store = f"{shared_dir(spark)}/geospot/clustered-trips-{uuid.uuid4().hex}"
+        write_clustered(_timed_pickups(spark, data_dir).select("trip_id", "loaded_at", "pickup_ts", "lon", "lat"), store)
+    return lookup_clustered(spark, store, rectangle, first, last).select(
+        "trip_id", "loaded_at", "pickup_ts", "lon", "lat")
+
+
+RANGE_QUERY_CLUSTERED_SQL = f"""
+WITH {TRIPS_PARSED}
+SELECT trip_id, loaded_at, pickup_ts, lon, lat FROM trips_parsed
+WHERE point_ok AND lon BETWEEN -74.0 AND -73.97 AND lat BETWEEN 40.74 AND 40.77
+  AND pickup_ts >= TIMESTAMP '2009-02-09' AND pickup_ts < TIMESTAMP '2009-02-16'
+"""
+
+
 def distance_query_trips(
     spark: SparkSession, data_dir: str, center: str = "-73.985,40.755", distance: float = 0.01
 ) -> DataFrame:

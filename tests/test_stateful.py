@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from geospot.operators import hotcells as cells
+from geospot.operators.versions import latest_by_key
 from geospot.plans import hotcells, trips, zones
-from geospot.sources.tables import RIDE_REQUESTS_SCHEMA, read_table
-from geospot.streaming import jobs
+from geospot.sources import loaders
+from geospot.sources.tables import RIDE_REQUESTS_SCHEMA, TAXI_TRIPS_SCHEMA, read_table
+from geospot.streaming import jobs, pickups
 from tests.conftest import canon
 
 
@@ -127,3 +130,67 @@ def test_request_tagging_stream_is_exactly_once_across_restart(spark, small_dir,
                                                "lon", "lat")).select(
         "request_id", "customer_id", "requested_at", "zone_id").collect()
     assert canon(got) == canon(expected)
+
+
+def _deliver(spark, folder, n, rows, schema, table_schema):
+    """Write made-up rows as one delivery; columns that they lack are null."""
+    df = spark.createDataFrame(rows, schema)
+    df.select(*((F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in table_schema)).coalesce(1).write.parquet(f"{folder}/delivery={n}")
+
+
+def test_requests_meet_pickups_across_restarts_and_are_forgotten(spark, tmp_path):
+    asked = "request_id BIGINT, requested_at STRING, received_at STRING, point STRING"
+    driven = "trip_id BIGINT, pickup_time STRING, loaded_at STRING, pickup_point STRING"
+    day, late = "2009-01-01", "2009-02-10 10:05:00"
+    deliveries = [
+        ([(1, f"{day} 10:00:00.5", f"{day} 10:00:01", "1,1"), (1, f"{day} 10:00:00.5", f"{day} 10:00:01", "1,1"),
+          (2, f"{day} 10:00:00", f"{day} 09:00:00", "1,1"), (3, f"{day} 10:00:00", f"{day} 10:00:00", "bad")],
+         [(10, f"{day} 10:10:00", f"{day} 11:00:00", "(1.005,1)"), (11, f"{day} 10:00:00", f"{day} 11:00:00", "(1,1)"),
+          (12, f"{day} 10:05:00", f"{day} 11:00:00", "(1.02,1)")]),
+        # Forty days later come a copy, a new version and a late request for an old pickup.
+        ([(4, f"{day} 10:05:00", late, "1,1")],
+         [(10, f"{day} 10:10:00", f"{day} 11:00:00", "(1.005,1)"), (10, f"{day} 10:09:00", "2009-02-10 10:09:00", "(1,1)"),
+          (13, f"{day} 10:09:00", "2009-02-10 10:09:01", "(1,1)")]),
+        ([(5, "2009-06-01 00:00:00", "2009-06-01 00:00:00", "1.005,1.005")],
+         [(14, "2009-06-01 00:00:00", "2009-06-01 01:00:00", "(1.005,1.005)")]),
+    ]
+    for n, (requests, driven_rows) in enumerate(deliveries):
+        _deliver(spark, str(tmp_path / "requests"), n, requests, asked, RIDE_REQUESTS_SCHEMA)
+        _deliver(spark, str(tmp_path / "trips"), n, driven_rows, driven, TAXI_TRIPS_SCHEMA)
+        query = pickups.start_request_pickups(
+            jobs.table_stream(spark, str(tmp_path / "requests"), "ride_requests"),
+            jobs.table_stream(spark, str(tmp_path / "trips"), "taxi_trips"), str(tmp_path / "sink"), str(tmp_path / "ck"))
+        query.awaitTermination()
+    got = sorted((r["request_id"], r["trip_id"], r["loaded_at"].month, r["wait_seconds"])
+                 for r in pickups.read_request_pickups(spark, str(tmp_path / "sink")).collect())
+    assert got == [(1, 10, 1, 599.5), (1, 10, 2, 539.5), (4, 10, 1, 300.0), (4, 10, 2, 240.0), (5, 14, 6, 0.0)]
+    # Only the rows of June can still be met: one request in each cell and slice around it, one pickup.
+    kept = {op["operatorName"]: op["numRowsTotal"] for op in query.lastProgress["stateOperators"]}
+    assert kept["dedupe"] == 1 and kept["symmetricHashJoin"] == 9 * 2 + 1
+
+
+def test_current_cell_counts_follow_re_sent_trips_in_any_order(spark, small_dir, tmp_path):
+    raw = read_table(spark, small_dir, "taxi_trips")
+    files = sorted((r[0] for r in raw.select("source_file").distinct().collect()), reverse=True)
+    for part in (files[:2], files[2:]):
+        _stage(raw, str(tmp_path / "in"), "source_file", part)
+        pickups.start_current_cell_counts(jobs.table_stream(spark, str(tmp_path / "in"), "taxi_trips", 1),
+                                          str(tmp_path / "sink"), str(tmp_path / "ck")).awaitTermination()
+    latest = loaders.parse_taxi_trips(latest_by_key(raw, "trip_id", "loaded_at"), reasons=False)
+    want = cells.cell_counts(cells.assign_cells(latest.where("point_ok AND time_ok")))
+    assert canon(pickups.read_current_cell_counts(spark, str(tmp_path / "sink")).collect()) == canon(want.collect())
+
+
+def test_a_trip_leaves_its_cell_when_re_sent_without_a_place(spark, tmp_path):
+    schema = "trip_id BIGINT, pickup_time STRING, loaded_at STRING, pickup_point STRING"
+    time, point = "2009-01-05 10:00:00", "(-73.985,40.755)"
+    steps = [([(1, time, "2009-01-06 00:00:00", point), (2, time, "2009-01-07 00:00:00", point)], [(-7399, 4075, 5, 2)]),
+             ([(1, time, "2009-01-08 00:00:00", "nowhere")], [(-7399, 4075, 5, 1)]),
+             ([(1, time, "2009-01-07 00:00:00", point), (2, "no time", "2009-01-09 00:00:00", point)], [])]
+    for n, (rows, want) in enumerate(steps):
+        _deliver(spark, str(tmp_path / "in"), n, rows, schema, TAXI_TRIPS_SCHEMA)
+        pickups.start_current_cell_counts(jobs.table_stream(spark, str(tmp_path / "in"), "taxi_trips"),
+                                          str(tmp_path / "sink"), str(tmp_path / "ck")).awaitTermination()
+        got = pickups.read_current_cell_counts(spark, str(tmp_path / "sink")).collect()
+        assert [tuple(r) for r in got] == want
