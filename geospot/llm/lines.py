@@ -2,8 +2,8 @@
 
 An exact table of references says which document holds which line.  From it come the
 reference counts, and cuckoo filters, one for each shard of the keys, of the lines that
-are shared by many documents.  Reading the documents again, the filters let almost only
-shared lines through to the exact counts, which decide.  When documents are added or
+are shared by many documents.  Each filter travels to the references of its own shard and
+lets almost only shared lines through to the exact counts, which decide.  When documents are added or
 deleted, the counts change and only keys that became or ceased to be shared enter or
 leave the filters.
 """
@@ -24,8 +24,8 @@ from geospot.llm.store import stored
 
 BLANKS = b" \t\n\v\f\r"
 KEYS_PER_SHARD = 200_000
-#: Shards whose filters are sent to the tasks in one pass: at most 64 MB.
-SHARDS_PER_PASS = 32
+#: References of one shard that one task tests; a shard with more is split by document.
+ROWS_PER_TASK = 2_000_000
 KEY = ["key_a", "key_b"]
 
 
@@ -37,30 +37,20 @@ def line_keys(text: str | None, shortest: int) -> list[bytes | None]:
             for key in keys]
 
 
-def references(documents: DataFrame, shortest: int = 40,
-               filters: dict[int, bytes] | None = None, shards: int = 1) -> DataFrame:
+def references(documents: DataFrame, shortest: int = 40) -> DataFrame:
     """``key_a, key_b, doc_id``: each long line of each document once.
 
-    With ``filters``, only lines that their shard's filter may hold.  Rows without a
-    ``doc_id`` refer to nothing.
+    Rows without a ``doc_id`` refer to nothing.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {shard: CuckooFilter.from_bytes(data) for shard, data in (filters or {}).items()}
         for batch in batches:
             found = [list({key for key in line_keys(text, shortest) if key})
                      for text in batch["text"].to_pylist()]
-            keys = np.frombuffer(b"".join(key for some in found for key in some), np.uint64).reshape(-1, 2)
+            keys = np.frombuffer(b"".join(key for some in found for key in some), np.int64).reshape(-1, 2)
             rows = np.repeat(np.arange(len(found)), [len(some) for some in found])
-            if filters is not None:
-                passed = np.zeros(len(keys), bool)
-                for shard, members in held.items():
-                    own = np.flatnonzero(keys[:, 1] % np.uint64(shards) == shard)
-                    passed[own] = members.contains(keys[own, 0])
-                keys, rows = keys[passed], rows[passed]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[:, 0].view(np.int64)), pa.array(keys[:, 1].view(np.int64)),
-                 batch["doc_id"].take(pa.array(rows))], [*KEY, "doc_id"])
+                [pa.array(keys[:, 0]), pa.array(keys[:, 1]), batch["doc_id"].take(pa.array(rows))], [*KEY, "doc_id"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(
@@ -121,18 +111,66 @@ def shard_of(shards: int) -> Column:
     return ((high * 2 + F.col("key_b").bitwiseAND(1)) % shards).cast("int")
 
 
-def lines_to_drop(documents: DataFrame, least: int = 5, shortest: int = 40) -> DataFrame:
-    """``doc_id, dropped``: keys of the shared lines that a larger ``doc_id`` holds, too."""
-    shared = stored(shared_lines(references(documents, shortest), least), "shared-lines")
-    shards = 1 + shared.count() // KEYS_PER_SHARD
+def split_shards(lines: DataFrame, filters: DataFrame, shards: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``shard, parts``: into how many parts the references of each shard with a filter are split."""
+    sizes = lines.groupBy(shard_of(shards).alias("shard")).agg(F.count(F.lit(1)).alias("n"))
+    return sizes.join(filters.select("shard"), "shard").select(
+        "shard", F.ceil(F.col("n") / rows_per_task).cast("int").alias("parts"))
+
+
+def _every_part(parts: str = "parts") -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1)).alias("part")
+
+
+def passing(lines: DataFrame, filters: DataFrame, parts: DataFrame, shards: int) -> DataFrame:
+    """The references that their shard's filter may hold, with their ``part``.
+
+    A filter is sorted before the references of its shard, so a task holds one at a time.
+    """
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = None
+        for batch in batches:
+            keys = batch["key_a"].to_numpy().view(np.uint64)
+            passed = np.zeros(len(keys), bool)
+            heads = np.flatnonzero(batch["filter"].is_valid().to_numpy(zero_copy_only=False)).tolist()
+            for first, last in zip([-1, *heads], [*heads, len(keys)]):
+                if first >= 0:
+                    members = CuckooFilter.from_bytes(batch["filter"][first].as_py())
+                if last > first + 1:
+                    passed[first + 1:last] = members.contains(keys[first + 1:last])
+            yield batch.select([*KEY, "doc_id", "part"]).filter(pa.array(passed))
+
+    # One row for each shard: small enough to broadcast.
+    parts = F.broadcast(parts)
+    kind = lines.schema["doc_id"].dataType
+    tested = lines.withColumn("shard", shard_of(shards)).join(parts, "shard").select(
+        "shard", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"), *KEY, "doc_id",
+        F.lit(None).cast("binary").alias("filter"))
+    zero = F.lit(0).cast("bigint")
+    heads = filters.join(parts, "shard").select(
+        "shard", _every_part(), zero.alias("key_a"), zero.alias("key_b"), F.lit(None).cast(kind).alias("doc_id"), "filter")
+    return tested.union(heads).repartition("shard", "part").sortWithinPartitions(
+        "shard", "part", F.col("filter").isNull()).mapInArrow(
+        probe, f"key_a bigint, key_b bigint, doc_id {kind.simpleString()}, part int")
+
+
+def lines_to_drop(documents: DataFrame, least: int = 5, shortest: int = 40,
+                  keys_per_shard: int = KEYS_PER_SHARD, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``doc_id, dropped``: keys of the shared lines that a larger ``doc_id`` holds, too.
+
+    The documents are read once, however many shards there are.  A line that very many
+    documents hold meets its count in as many parts as its shard has.
+    """
+    lines = stored(references(documents, shortest), "line-references")
+    shared = stored(shared_lines(lines, least), "shared-lines")
+    shards = 1 + shared.count() // keys_per_shard
     filters = stored(build_filters(shared, shards), "line-filters")
-    hits = None
-    for first in range(0, shards, SHARDS_PER_PASS):
-        some = filters.where(F.col("shard").between(first, first + SHARDS_PER_PASS - 1)).collect()
-        found = references(documents, shortest, {row["shard"]: bytes(row["filter"]) for row in some}, shards)
-        hits = found if hits is None else hits.union(found)
+    parts = stored(split_shards(lines, filters, shards, rows_per_task), "line-shards")
+    counts = shared.withColumn("shard", shard_of(shards)).join(F.broadcast(parts), "shard").select(
+        *KEY, "last_id", _every_part())
     return (
-        hits.join(shared, KEY).where(F.col("doc_id") < F.col("last_id"))
+        passing(lines, filters, parts, shards).join(counts, [*KEY, "part"]).where(F.col("doc_id") < F.col("last_id"))
         .groupBy("doc_id").agg(F.collect_set(F.struct(*KEY)).alias("dropped"))
     )
 
