@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geospot.llm.store import stored
+
 ASSIGNED = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
             r"""([A-Za-z0-9+/_.=-]+)""")
 SCOPE = 300
@@ -94,8 +96,10 @@ def linked(found: DataFrame, scope: int = SCOPE) -> DataFrame:
     by_start = Window.partitionBy(*ROW).orderBy("start", "part")
     covered = F.coalesce(F.max(F.when(strong, F.col("end"))).over(
         by_start.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start"), F.lit(False))
+    # The spans that follow, seen from the end: a running minimum takes linear time.
+    from_end = Window.partitionBy(*ROW).orderBy(F.desc("start"), F.desc("part"))
     covering = F.coalesce(F.min(F.when(strong, F.col("start"))).over(
-        by_start.rowsBetween(1, Window.unboundedFollowing)) < F.col("end"), F.lit(False))
+        from_end.rowsBetween(Window.unboundedPreceding, -1)) < F.col("end"), F.lit(False))
     parts = found.withColumn("hidden", ~strong & (covered | covering)).where("NOT hidden").drop("hidden")
     near = parts.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), _named(F.col("part"), "role").alias("role"), F.col("start").alias("s"),
                         F.col("end").alias("e"),
@@ -127,7 +131,8 @@ def find_secrets(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
     the order of the text (characters, end exclusive; empty for null and empty texts),
     one row for each input row.
     """
-    found = linked(spans(documents), scope).groupBy(*ROW).agg(F.array_sort(F.collect_list(F.struct(
+    # Stored, as linking reads the spans several times and the patterns are slow.
+    found = linked(stored(spans(documents), "secret-spans"), scope).groupBy(*ROW).agg(F.array_sort(F.collect_list(F.struct(
         "start", "part", _named(F.col("part"), "kind").alias("kind"), "end",
         (F.col("part") < len(STRONG)).alias("strong")))).alias("secrets"))
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"))
