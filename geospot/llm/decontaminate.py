@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospot.llm.store import stored
 from geospot.llm.words import run_ids, word_ids
 
 #: Benchmark text sent to the tasks in one pass over the documents.
@@ -50,34 +51,37 @@ class Seeds:
         self.shortest = shortest
         self.items = [word_ids(text.encode().lower().split()) for text in texts]
         runs = [run_ids(item, shortest) for item in self.items]
+        self.words = np.array(list(map(len, self.items)), np.int64)
+        # All runs in the order of the items, and the same order by run.
+        self.item = np.repeat(np.arange(len(runs)), list(map(len, runs)))
+        self.place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(r)) for r in runs)])
         all_runs = np.concatenate([np.empty(0, np.uint64), *runs])
-        order = np.argsort(all_runs, kind="stable")
-        self.runs = all_runs[order]
-        self.item = np.repeat(np.arange(len(runs)), list(map(len, runs)))[order]
-        self.place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(r)) for r in runs)])[order]
+        self.order = np.argsort(all_runs, kind="stable")
+        self.runs = all_runs[self.order]
+
+    def candidates(self, runs: np.ndarray, least: float) -> np.ndarray:
+        """Items of which at least the share ``least`` lies in these runs, wherever they are."""
+        first, last = np.searchsorted(self.runs, runs), np.searchsorted(self.runs, runs, "right")
+        hit = last > first
+        if not hit.any():
+            return np.empty(0, np.int64)
+        at = np.sort(self.order[np.concatenate([np.arange(a, b) for a, b in zip(first[hit], last[hit])])])
+        item, place = self.item[at], self.place[at]
+        # A run covers its words up to the next run of the same item.
+        covers = np.full(len(at), self.shortest)
+        covers[:-1] = np.where(item[1:] == item[:-1], np.minimum(np.diff(place), self.shortest), self.shortest)
+        starts = np.flatnonzero(np.diff(item, prepend=-1))
+        found = item[starts]
+        return found[np.add.reduceat(covers, starts) >= least * self.words[found]]
 
     def matches(self, text: str | None, least: float) -> list[tuple[int, float]]:
         """Items of which at least the share ``least`` is tiled by the text."""
         words = word_ids((text or "").encode().lower().split())
-        runs = run_ids(words, self.shortest)
-        if not len(runs) or not len(self.runs):
-            return []
-        first = np.searchsorted(self.runs, runs)
-        hits = np.unique(runs[self.runs[np.minimum(first, len(self.runs) - 1)] == runs])
-        if not len(hits):
-            return []
-        first, last = np.searchsorted(self.runs, hits), np.searchsorted(self.runs, hits, "right")
-        places = np.concatenate([np.arange(a, b) for a, b in zip(first, last)])
         out = []
-        for k in np.unique(self.item[places]):
-            item = self.items[k]
-            shared = np.zeros(len(item), bool)
-            for offset in range(self.shortest):
-                shared[self.place[places[self.item[places] == k]] + offset] = True
-            if shared.sum() >= least * len(item):
-                share = tiled_words(words, item, self.shortest) / len(item)
-                if share >= least:
-                    out.append((int(k), share))
+        for k in self.candidates(np.unique(run_ids(words, self.shortest)), least).tolist():
+            share = tiled_words(words, self.items[k], self.shortest) / len(self.items[k])
+            if share >= least:
+                out.append((k, share))
         return out
 
 
@@ -97,20 +101,20 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, shortest: int
     schema = f"doc_id {types[0].simpleString()}, item_id {types[1].simpleString()}, coverage double"
     found = None
     for block in range(blocks):
-        items = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        items = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
 
-        def find(batches: Iterator[pa.RecordBatch], items: list = items) -> Iterator[pa.RecordBatch]:
-            seeds = Seeds([item["text"] for item in items], shortest)
+        def find(batches: Iterator[pa.RecordBatch], items: pa.Table = items) -> Iterator[pa.RecordBatch]:
+            seeds, ids = Seeds(items["text"].to_pylist(), shortest), items["item_id"].combine_chunks()
             for batch in batches:
-                rows = [(row, items[k]["item_id"], share) for row, text in enumerate(batch["text"])
+                rows = [(row, k, share) for row, text in enumerate(batch["text"])
                         for k, share in seeds.matches(text.as_py(), least)]
-                at, ids, shares = zip(*rows) if rows else ((), (), ())
-                ids = pa.array(ids) if rows else pa.nulls(0)
+                at, which, shares = zip(*rows) if rows else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(at, pa.int64())), ids, pa.array(shares, pa.float64())],
-                    ["doc_id", "item_id", "coverage"])
+                    [batch["doc_id"].take(pa.array(at, pa.int64())), ids.take(pa.array(which, pa.int64())),
+                     pa.array(shares, pa.float64())], ["doc_id", "item_id", "coverage"])
 
-        some = documents.select("doc_id", "text").mapInArrow(find, schema)
+        # Written at once, so that only one block is held at a time.
+        some = stored(documents.select("doc_id", "text").mapInArrow(find, schema), "benchmark-matches")
         found = some if found is None else found.union(some)
     return found
 
