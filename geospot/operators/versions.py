@@ -37,14 +37,14 @@ def upsert_deliveries(
     delivery_col: str,
     deliveries: list[str] | None = None,
 ) -> DataFrame:
-    """Merge ``source`` into a keyed target one delivery at a time, restartably.
+    """Merge the new deliveries of ``source`` into a keyed target, restartably.
 
-    Deliveries (values of ``delivery_col``) are applied in name order.  Applying one
-    writes only its own latest row for each key, as ``<target_dir>/parts/<n>``, so it
-    costs what the delivery holds and not what the target has grown to.  Only after
-    that part is complete is ``(delivery, n)`` appended to the applied log
-    ``<target_dir>/applied``.  A restart reads the log, skips applied deliveries and
-    overwrites an unlogged part, so nothing is lost or applied twice.
+    Deliveries are the values of ``delivery_col``.  All that are not applied yet are read in
+    one pass, and only their own latest row for each key is written, as
+    ``<target_dir>/parts/<n>``: the cost is what they hold, not what the target has grown
+    to.  Only after that part is complete are its deliveries appended, all at once, to the
+    applied log ``<target_dir>/applied``.  A restart reads the log, skips applied deliveries
+    and overwrites an unlogged part, so nothing is lost or applied twice.
 
     Returns the target: the latest row of each key over all applied parts, merged when
     it is read.
@@ -59,13 +59,14 @@ def upsert_deliveries(
     if deliveries is None:
         deliveries = [r[0] for r in source.select(delivery_col).distinct()
                       .orderBy(delivery_col).collect()]
-    for name in sorted(set(deliveries) - set(applied)):
+    new = sorted(set(deliveries) - set(applied))
+    if new:
         part = max(applied.values(), default=0) + 1
-        latest = latest_by_key(source.where(F.col(delivery_col) == F.lit(name)), key, version)
+        latest = latest_by_key(source.where(F.col(delivery_col).isin(new)), key, version)
         latest.write.mode("overwrite").parquet(f"{target_dir}/parts/{part}")
-        spark.createDataFrame([(name, part)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_dir)
-        applied[name] = part
+        spark.createDataFrame([(name, part) for name in new], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_dir)
+        applied.update(dict.fromkeys(new, part))
     if not applied:
         return source.limit(0)
-    parts = spark.read.schema(source.schema).parquet(*(f"{target_dir}/parts/{part}" for part in applied.values()))
+    parts = spark.read.schema(source.schema).parquet(*(f"{target_dir}/parts/{part}" for part in sorted(set(applied.values()))))
     return latest_by_key(parts, key, version)

@@ -69,6 +69,8 @@ def test_upsert_resumes_and_is_idempotent(spark, small_dir, tmp_path):
     assert canon(again.select(*cols).collect()) == canon(expected)
     applied = spark.read.parquet(f"{target}/applied").collect()
     assert sorted(r["delivery"] for r in applied) == files
+    # The first delivery alone, then all others together.
+    assert {r["part"] for r in applied} == {1, 2}
 
 
 def test_window_counts_drop_requests_past_the_lateness_limit(spark, tmp_path):
