@@ -166,3 +166,12 @@ def test_global_rank_equals_single_window(spark):
     want = {r["id"]: r["rank"] for r in
             df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == want
+
+
+def test_a_timed_distance_join_does_not_broadcast_its_copies(spark):
+    asked = spark.range(50).selectExpr("id", "id / 100 AS lon", "0D AS lat", "id AS asked")
+    picked = asked.toDF("trip", "at_lon", "at_lat", "picked")
+    near = spatial_joins.distance_join(picked, asked, 0.015, lon="at_lon", lat="at_lat", right_lon="lon",
+                                       right_lat="lat", ahead=("asked", "picked", 5))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert near.count() == 50 + 49
