@@ -196,3 +196,14 @@ def test_a_trip_leaves_its_cell_when_re_sent_without_a_place(spark, tmp_path):
                                           str(tmp_path / "sink"), str(tmp_path / "ck")).awaitTermination()
         got = pickups.read_current_cell_counts(spark, str(tmp_path / "sink")).collect()
         assert [tuple(r) for r in got] == want
+
+
+def test_current_cells_are_kept_without_a_python_call_for_each_trip(spark, tmp_path):
+    schema = "trip_id BIGINT, pickup_time STRING, loaded_at STRING, pickup_point STRING"
+    rows = [(n, "2009-01-05 10:00:00", "2009-01-06 00:00:00", "(-73.985,40.755)") for n in range(5)]
+    _deliver(spark, str(tmp_path / "in"), 0, rows, schema, TAXI_TRIPS_SCHEMA)
+    query = pickups.start_current_cell_counts(jobs.table_stream(spark, str(tmp_path / "in"), "taxi_trips"),
+                                              str(tmp_path / "sink"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    state, = query.lastProgress["stateOperators"]
+    assert (state["operatorName"], state["numRowsTotal"]) == ("stateStoreSave", 5)
