@@ -168,6 +168,17 @@ def test_global_rank_equals_single_window(spark):
     assert got == want
 
 
+def test_distance_joins_copy_rows_to_many_tasks_not_to_the_driver(spark, monkeypatch):
+    """However few bytes the rows take, tasks follow the number of pairs, and nothing is broadcast."""
+    points = spark.range(300).select("id", (F.col("id") % 30 / 100).alias("lon"), (F.col("id") % 7 / 100).alias("lat"))
+    other = points.toDF("other", "other_lon", "other_lat")
+    monkeypatch.setattr(spatial_joins, "PAIRS_PER_TASK", 5_000)
+    for join, distance in ((spatial_joins.distance_join, 0.1), (spatial_joins.distance_join_km, 11.0)):
+        pairs = join(points, other, distance, right_lon="other_lon", right_lat="other_lat")
+        assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+        assert pairs.rdd.getNumPartitions() >= 10
+
+
 def test_a_timed_distance_join_does_not_broadcast_its_copies(spark):
     asked = spark.range(50).selectExpr("id", "id / 100 AS lon", "0D AS lat", "id AS asked")
     picked = asked.toDF("trip", "at_lon", "at_lat", "picked")
