@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
 from geospot.operators import hotcells as cells
@@ -167,9 +171,46 @@ def test_requests_meet_pickups_across_restarts_and_are_forgotten(spark, tmp_path
     got = sorted((r["request_id"], r["trip_id"], r["loaded_at"].month, r["wait_seconds"])
                  for r in pickups.read_request_pickups(spark, str(tmp_path / "sink")).collect())
     assert got == [(1, 10, 1, 599.5), (1, 10, 2, 539.5), (4, 10, 1, 300.0), (4, 10, 2, 240.0), (5, 14, 6, 0.0)]
-    # Only the rows of June can still be met: one request in each cell and slice around it, one pickup.
+    # Only the rows of June can still be met: one request and one pickup, kept together.
+    kept = {op["operatorName"]: op["numRowsTotal"] for op in query.lastProgress["stateOperators"]}
+    assert kept["dedupe"] == 1 and kept["applyInPandasWithState"] == 1
+
+
+def test_crowded_requests_and_pickups_are_kept_in_few_rows_and_lose_no_pair(spark, tmp_path):
+    # Made-up rows on both sides of midnight and of the corner (-73.92, 40.64), where four squares meet.
+    rng = random.Random(7)
+    start = datetime(2009, 1, 5, 23, 50)
+
+    def rows(first, brackets):
+        for n in range(first, first + 150):
+            when = start + timedelta(seconds=rng.randrange(1200))
+            lon, lat = (f"{middle + rng.uniform(-0.02, 0.02):.6f}" for middle in (-73.92, 40.64))
+            yield n, str(when), str(when + timedelta(hours=1)), f"({lon},{lat})" if brackets else f"{lon},{lat}"
+
+    every = [], []
+    for n in range(2):
+        asked, driven = [*rows(150 * n, False)], [*rows(150 * n, True)]
+        every[0].extend(asked)
+        every[1].extend(driven)
+        _deliver(spark, str(tmp_path / "requests"), n, asked, "request_id BIGINT, requested_at STRING, "
+                 "received_at STRING, point STRING", RIDE_REQUESTS_SCHEMA)
+        _deliver(spark, str(tmp_path / "trips"), n, driven, "trip_id BIGINT, pickup_time STRING, loaded_at STRING, "
+                 "pickup_point STRING", TAXI_TRIPS_SCHEMA)
+        query = pickups.start_request_pickups(
+            jobs.table_stream(spark, str(tmp_path / "requests"), "ride_requests"),
+            jobs.table_stream(spark, str(tmp_path / "trips"), "taxi_trips"), str(tmp_path / "sink"), str(tmp_path / "ck"))
+        query.awaitTermination()
+    want = []
+    for request, asked_at, _, at in every[0]:
+        for trip, picked_at, loaded_at, place in every[1]:
+            wait = (datetime.fromisoformat(picked_at) - datetime.fromisoformat(asked_at)).total_seconds()
+            if 0 <= wait <= 600 and math.dist(map(float, at.split(",")), map(float, place[1:-1].split(","))) <= 0.01:
+                want.append((request, trip, datetime.fromisoformat(loaded_at), wait))
+    assert len(want) > 1000
+    assert canon(pickups.read_request_pickups(spark, str(tmp_path / "sink")).collect()) == canon(want)
     kept = {op["operatorName"]: op["numRowsTotal"] for op in query.lastProgress["stateOperators"]}
-    assert kept["dedupe"] == 1 and kept["symmetricHashJoin"] == 9 * 2 + 1
+    # Four squares on two days, not a row for each request, pickup and cell.
+    assert sum(n for name, n in kept.items() if name != "dedupe") <= 8
 
 
 def test_current_cell_counts_follow_re_sent_trips_in_any_order(spark, small_dir, tmp_path):
