@@ -186,3 +186,21 @@ def test_a_timed_distance_join_does_not_broadcast_its_copies(spark):
                                        right_lat="lat", ahead=("asked", "picked", 5))
     assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
     assert near.count() == 50 + 49
+
+
+def _written_bytes(pairs, folder):
+    pairs.write.parquet(str(folder))
+    return sum(part.stat().st_size for part in folder.glob("*.parquet"))
+
+
+def test_pairs_of_dense_country_take_few_bytes_in_files(spark, tmp_path):
+    """Pairs grow with the square of the density; written in runs of neighbours, they stay small."""
+    rng = random.Random(21)
+    rows = [(i, f"{x:.6f},{y:.6f}", x, y) for i in range(1_500) for x, y in [(rng.uniform(0, 0.15), rng.uniform(0, 0.15))]]
+    left = spark.createDataFrame(rows, "a BIGINT, at STRING, lon DOUBLE, lat DOUBLE")
+    right = left.toDF("b", "b_at", "lon_r", "lat_r")
+    pairs = spatial_joins.distance_join(left, right, 0.1, right_lon="lon_r", right_lat="lat_r").select("a", "at", "b", "b_at")
+    expected = sum(math.sqrt((p[2] - q[2]) ** 2 + (p[3] - q[3]) ** 2) <= 0.1 for p in rows for q in rows)
+    size = _written_bytes(pairs, tmp_path / "pairs")
+    assert spark.read.parquet(str(tmp_path / "pairs")).distinct().count() == pairs.count() == expected
+    assert size < expected
