@@ -108,7 +108,7 @@ def range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (postal area, landmark) pair with the landmark inside or on the area."""
     areas = valid_areas(spark, data_dir).select("area_id", "rectangle", "xmin", "ymin", "xmax", "ymax")
     points = valid_landmarks(spark, data_dir).select("point_id", "point", "lon", "lat")
-    pairs = spatial_joins.range_join(areas, points)
+    pairs = spatial_joins.range_join(areas, points, hot_key_rows=HOT_CELL_ROWS)
     return pairs.select("area_id", "rectangle", "point_id", "point")
 
 

@@ -204,3 +204,32 @@ def test_pairs_of_dense_country_take_few_bytes_in_files(spark, tmp_path):
     size = _written_bytes(pairs, tmp_path / "pairs")
     assert spark.read.parquet(str(tmp_path / "pairs")).distinct().count() == pairs.count() == expected
     assert size < expected
+
+
+@pytest.mark.parametrize("hot_key_rows", [None, 20])
+def test_range_join_of_many_rectangles_equals_cross_join(spark, hot_key_rows):
+    rng = random.Random(22)
+    pts = _with_hot_spot(_random_points(rng, 200, snap=0.01)) + [(-1, None, 0.0), (-2, math.nan, 0.0)]
+    rects = _random_rects(rng, 40) + [(99, 0.123456, -0.654321, 0.123456, -0.654321), (98, -50.0, -50.0, 50.0, 50.0)]
+    pdf = spark.createDataFrame(pts, "pid INT, lon DOUBLE, lat DOUBLE")
+    rdf = spark.createDataFrame(rects, "rid INT, xmin DOUBLE, ymin DOUBLE, xmax DOUBLE, ymax DOUBLE")
+    pairs = spatial_joins.range_join(rdf, pdf, hot_key_rows=hot_key_rows, broadcast_max_keys=0)
+    assert pairs.columns == rdf.columns + pdf.columns
+    expected = sorted((r[0], p[0]) for r in rects for p in pts[:-2]
+                      if r[1] <= p[1] <= r[3] and r[2] <= p[2] <= r[4])
+    assert sorted((r["rid"], r["pid"]) for r in pairs.collect()) == expected
+
+
+def test_points_in_many_rectangles_take_few_bytes_in_files(spark, tmp_path):
+    """Where rectangles lie thick over the same points, their pairs still stay small."""
+    rng = random.Random(23)
+    pts = [(i, f"{x:.6f},{y:.6f}", x, y) for i in range(2_000) for x, y in [(rng.uniform(0, 0.3), rng.uniform(0, 0.3))]]
+    rects = [(i, f"{x:.6f},{y:.6f},{x + w:.6f},{y + w:.6f}", x, y, x + w, y + w) for i in range(1_000)
+             for x, y, w in [(rng.uniform(0, 0.2), rng.uniform(0, 0.2), rng.uniform(0.05, 0.2))]]
+    pdf = spark.createDataFrame(pts, "pid BIGINT, point STRING, lon DOUBLE, lat DOUBLE")
+    rdf = spark.createDataFrame(rects, "rid BIGINT, rectangle STRING, xmin DOUBLE, ymin DOUBLE, xmax DOUBLE, ymax DOUBLE")
+    pairs = spatial_joins.range_join(rdf, pdf, broadcast_max_keys=0).select("rid", "rectangle", "pid", "point")
+    size = _written_bytes(pairs, tmp_path / "pairs")
+    expected = sum(r[2] <= p[2] <= r[4] and r[3] <= p[3] <= r[5] for r in rects for p in pts)
+    assert spark.read.parquet(str(tmp_path / "pairs")).distinct().count() == expected
+    assert size < 1.5 * expected
