request_waits: copy each request to 8 cells instead of 18

Symptom: request_waits shuffled 379 MB for 0.09 GB of input.
Evidence: 215 MB of that were copies of requests. Cells were half as wide as the ground a request can reach, so each went to 3 x 3 cells and 2 slices of time.
Fix: joins with a time span use cells of twice the distance, so that a row goes to 2 x 2 cells and 2 slices. Streams keep their cells, which their saved state is keyed by.
Effect: at 1 GB of input CPU 670 -> 621 s, shuffle 5.18 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4044 -> 3597 s, shuffle 32.60 -> 19.81 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 43 -> 28 s, peak JVM execution memory of a task 453 -> 369 MB; with hot keys, at 1 GB of input CPU 631 -> 588 s, shuffle 5.18 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -18,7 +18,7 @@ Key sizes:
   list the pairs then join bundles of neighbouring points, as distance joins do.
 * Distances: cells a few D wide.  Neighbouring rows of a cell travel as one bundle; one
   side's bundles keep their cell, the other's go to every cell within D of them.  Joins
-  with a time span and streams key single rows by cells of side D instead.
+  with a time span key single rows by cells of side 2 D instead, streams by cells of side D.
 
 Hot keys: when one cell holds a large share of the rows (a taxi stand), adaptive
 query execution already splits the skewed shuffle partition at run time.  Passing
@@ -392,6 +392,10 @@ def distance_join(
         axes = [F.col(lon), F.col(lat)], [F.col(right_lon), F.col(right_lat)]
         return _join_bundles(left, right, axes, [F.col(f"_l.{lon}"), F.col(f"_l.{lat}")], dist <= F.lit(distance),
                              reach, size, hot_key_rows).select(*cols)
+    if not (left.isStreaming or right.isStreaming):
+        # Cells as wide as what a row can reach: its copies go to two on each axis instead of three.
+        # Streams keep narrow cells, as the state in their checkpoints is keyed by them.
+        size *= 2
     lk = left.withColumns(
         {"_dk_x": F.floor(F.col(lon) / F.lit(size)), "_dk_y": F.floor(F.col(lat) / F.lit(size))}
     )

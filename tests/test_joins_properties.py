@@ -188,6 +188,28 @@ def test_a_timed_distance_join_does_not_broadcast_its_copies(spark):
     assert near.count() == 50 + 49
 
 
+def test_a_timed_distance_join_sends_each_row_to_few_cells(spark, monkeypatch):
+    """Copies are what such a join shuffles most: two cells on each axis hold all that a row can reach."""
+    rng = random.Random(23)
+    picked = [(*p, rng.randrange(60)) for p in _random_points(rng, 150, snap=0.1)] + [(-1, None, 0.0, 5), (-2, 0.0, 0.0, None)]
+    asked = [(*p, rng.randrange(60)) for p in _random_points(rng, 100)] + [(-3, 0.0, None, 5), (-4, 0.0, 0.0, None)]
+    left = spark.createDataFrame(picked, "trip INT, at_lon DOUBLE, at_lat DOUBLE, picked BIGINT")
+    right = spark.createDataFrame(asked, "id INT, lon DOUBLE, lat DOUBLE, asked BIGINT")
+    salt, copies = spatial_joins.salt_hot_keys, []
+
+    def counted(single, multi, *rest):
+        copies.append(multi.count())
+        return salt(single, multi, *rest)
+
+    monkeypatch.setattr(spatial_joins, "salt_hot_keys", counted)
+    near = spatial_joins.distance_join(left, right, 0.3, lon="at_lon", lat="at_lat", right_lon="lon", right_lat="lat",
+                                       hot_key_rows=5, ahead=("asked", "picked", 20)).select("trip", "id")
+    expected = sorted((p[0], r[0]) for p in picked for r in asked if None not in p + r and 0 <= p[3] - r[3] <= 20
+                      and math.sqrt((p[1] - r[1]) ** 2 + (p[2] - r[2]) ** 2) <= 0.3)
+    assert expected and sorted(map(tuple, near.collect())) == expected
+    assert copies[0] <= 8 * len(asked)
+
+
 def _written_bytes(pairs, folder):
     pairs.write.parquet(str(folder))
     return sum(part.stat().st_size for part in folder.glob("*.parquet"))
