@@ -34,6 +34,12 @@ def _check(on_invalid: str) -> None:
 _QUOTED = {"header": False, "escape": '"'}
 
 
+def _with_open_quote(lines: DataFrame) -> DataFrame:
+    """Lines with an odd number of quotes.  Most have none, which is quick to see; only the others are counted."""
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return lines.where(F.col("value").contains('"')).where(quotes % 2 == 1)
+
+
 def _read_records(spark: SparkSession, path: str, sep: str, schema: str) -> DataFrame:
     """Records of one text file or a folder of them, with the columns that folder names give.
 
@@ -42,8 +48,7 @@ def _read_records(spark: SparkSession, path: str, sep: str, schema: str) -> Data
     for such lines, and just the files that have them are read in one piece each.
     """
     lines = spark.read.text(path)
-    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
-    found = lines.where(quotes % 2 == 1).select("_metadata.file_path").distinct().collect()
+    found = _with_open_quote(lines).select("_metadata.file_path").distinct().collect()
     options = {"schema": schema, "sep": sep, **_QUOTED}
     if not found:
         return spark.read.csv(path, **options)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geospot.operators.ranking import global_rank
 from geospot.operators.spatial_joins import distance_join, salt_hot_keys
-from geospot.sources.csv_io import read_rectangles, read_trips, write_report
+from geospot.sources.csv_io import _with_open_quote, read_rectangles, read_trips, write_report
 
 
 def test_ranks_are_consecutive_with_extra_columns(spark):
@@ -62,6 +62,18 @@ def test_only_files_with_line_breaks_in_values_are_read_whole(spark, scratch):
     assert {tuple(row) for row in counts} == {("plain 1%", 10, 40_000), ("broken 1%", 11, 1), ("broken 1%", 12, 1)}
 
 
+def test_only_lines_with_quotes_are_searched_for_open_ones(spark, scratch):
+    """Every line of a delivery is looked at, so lines without a quote must cost little."""
+    path = f"{scratch}/open-quotes.txt"
+    texts = ['', ' ', ';;', 'a;b', '"a;b"', 'a;"b', 'b";c', '"', '""', '"""', 'é;"é', 'é;é']
+    with open(path, "wb") as file:  # the last line, made up for this test, is not valid UTF-8
+        file.write("\n".join(texts).encode() + b'\ncaf\xe9;x\n')
+    found = _with_open_quote(spark.read.text(path))
+    assert sorted(row[0] for row in found.collect()) == sorted(text for text in texts if text.count('"') % 2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.find("Contains(") < plan.find("translate(")
+
+
 def test_every_pair_of_a_crowded_cell_is_found_by_many_tasks(spark):
     """Six of ten points lie in one cell; no salt of it holds most of the points."""
     points = spark.range(4_000).select(
